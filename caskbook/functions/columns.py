@@ -84,7 +84,7 @@ def sales_day(c: str | Column) -> Column:
     text = col_of(c)
     return F.when(
         text.rlike(ISO_DAY_PREFIX),
-        F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")),
+        F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
     )
 
 
