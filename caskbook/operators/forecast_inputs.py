@@ -51,13 +51,14 @@ def vendor_series(retail_sales: DataFrame, vendors: DataFrame, target: str = "Sa
     """One (VendorNo, ds, y) row per sales day of each chosen vendor, with that day's name.
 
     A day's value is the target summed over the lines of one name spelling, the smallest when
-    several occur; spellings are never added together.
+    several occur; spellings are never added together.  Lines without a name count only on a
+    day that has no named line.
     """
     if target not in TARGETS:
         raise ValueError(f"target must be one of {TARGETS}")
     chosen = F.broadcast(vendors.select("VendorNo"))
     daily = daily_vendor_sales(retail_sales.join(chosen, "VendorNo", "left_semi")).where(F.col("ds").isNotNull())
-    pick = F.min(F.struct("VendorName", target))
+    pick = F.min(F.struct(F.col("VendorName").isNull().alias("unnamed"), "VendorName", target))
     return (
         daily.groupBy("VendorNo", "ds")
         .agg(pick.alias("p"))
