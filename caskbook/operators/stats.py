@@ -193,14 +193,16 @@ def correlation_matrix(filtered: DataFrame, columns: list[str] = NUMERIC_SUMMARY
 
     Null with fewer than two such rows or a constant column; clipped to [-1, 1].
     """
+    masked = filtered.select(
+        *[F.when(finite(c), F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)]
+    )
     exprs, pairs = [], []
     for i, a in enumerate(columns):
-        for b in columns[i:]:
-            both = finite(a) & finite(b)
+        for j in range(i, len(columns)):
             name = f"c{len(pairs)}"
-            exprs.append(F.corr(F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))).alias(name))
-            pairs.append((a, b, name))
-    one_row = filtered.agg(*exprs)
+            exprs.append(F.corr(f"m{i}", f"m{j}").alias(name))
+            pairs.append((a, columns[j], name))
+    one_row = masked.agg(*exprs)
 
     def cell(a: str, b: str, name: str) -> Column:
         c = nan_to_null(F.col(name))
