@@ -13,10 +13,14 @@ from __future__ import annotations
 import math
 from functools import reduce
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskbook.functions.columns import finite, nan_to_null, signed_ratio
+from caskbook.functions.shipping import ship_by_value
 from caskbook.functions.student_t import t_quantile, t_two_sided_p
 from caskbook.operators.summary import NUMERIC_SUMMARY_COLUMNS, with_summary_sql
 
@@ -188,36 +192,69 @@ def box_values(summary: DataFrame, export: DataFrame) -> DataFrame:
     return per_column.unionByName(unit).where(finite("value"))
 
 
+MOMENT_SCHEMA = "col_a string, col_b string, n bigint, mean_a double, mean_b double, m2a double, m2b double, cab double"
+
+
+def _pair_moments(columns: list[str]):
+    """Per-partition moments of every column pair over rows finite in both (two-pass, NumPy)."""
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+
+    def moments(batches):
+        frames = [b for b in batches]
+        if not frames:
+            return
+        x = pd.concat(frames, ignore_index=True).to_numpy(dtype=float, na_value=np.nan)
+        ok = np.isfinite(x)
+        rows = []
+        for i, j in pairs:
+            mask = ok[:, i] & ok[:, j]
+            n = int(mask.sum())
+            if n == 0:
+                continue
+            a, b = x[mask, i], x[mask, j]
+            ma, mb = a.mean(), b.mean()
+            da, db = a - ma, b - mb
+            rows.append((columns[i], columns[j], n, ma, mb, float(da @ da), float(db @ db), float(da @ db)))
+        if rows:
+            yield pd.DataFrame(rows, columns=["col_a", "col_b", "n", "mean_a", "mean_b", "m2a", "m2b", "cab"])
+
+    return moments
+
+
 def correlation_matrix(filtered: DataFrame, columns: list[str] = NUMERIC_SUMMARY_COLUMNS) -> DataFrame:
     """Pearson correlation for every ordered pair of columns, over rows finite in both.
 
+    Each partition computes the pairs' counts, means and centred sums of squares and products
+    in one vectorised pass; partitions are then merged with Chan's parallel formulas in Spark
+    aggregations, so the result is numerically stable and does not depend on partitioning.
     Null with fewer than two such rows or a constant column; clipped to [-1, 1].
     """
-    masked = filtered.select(
-        *[F.when(finite(c), F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)]
+    values = filtered.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    parts = values.mapInPandas(_pair_moments(list(columns)), MOMENT_SCHEMA)
+    keys = ["col_a", "col_b"]
+    n = F.col("n").cast("double")
+    means = parts.groupBy(*keys).agg(
+        F.sum("n").alias("n_all"),
+        (F.sum(n * F.col("mean_a")) / F.sum(n)).alias("mean_a_all"),
+        (F.sum(n * F.col("mean_b")) / F.sum(n)).alias("mean_b_all"),
     )
-    exprs, pairs = [], []
-    for i, a in enumerate(columns):
-        for j in range(i, len(columns)):
-            name = f"c{len(pairs)}"
-            exprs.append(F.corr(f"m{i}", f"m{j}").alias(name))
-            pairs.append((a, columns[j], name))
-    one_row = masked.agg(*exprs)
-
-    def cell(a: str, b: str, name: str) -> Column:
-        c = nan_to_null(F.col(name))
-        return F.struct(
-            F.lit(a).alias("col_a"),
-            F.lit(b).alias("col_b"),
-            F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0)).alias("corr"),
-        )
-
-    cells = []
-    for a, b, name in pairs:
-        cells.append(cell(a, b, name))
-        if a != b:
-            cells.append(cell(b, a, name))
-    return one_row.select(F.inline(F.array(*cells)))
+    da, db = F.col("mean_a") - F.col("mean_a_all"), F.col("mean_b") - F.col("mean_b_all")
+    merged = parts.join(means, keys).groupBy(*keys, "n_all").agg(
+        F.sum(F.col("m2a") + n * da * da).alias("m2a_all"),
+        F.sum(F.col("m2b") + n * db * db).alias("m2b_all"),
+        F.sum(F.col("cab") + n * da * db).alias("cab_all"),
+    )
+    ok = (F.col("n_all") >= 2) & (F.col("m2a_all") > 0) & (F.col("m2b_all") > 0)
+    r = F.when(ok, F.col("cab_all") / F.sqrt(F.col("m2a_all") * F.col("m2b_all")))
+    corr = merged.select(*keys, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("corr"))
+    mirrored = corr.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr"
+    )
+    grid = F.array(*[F.lit(c) for c in columns])
+    every_pair = values.agg(F.count("*").alias("rows")).select(F.explode(grid).alias("col_a")).select(
+        "col_a", F.explode(grid).alias("col_b")
+    )
+    return every_pair.join(corr.unionByName(mirrored), keys, "left").select(*keys, "corr")
 
 
 def margin_confidence_interval(segments: DataFrame, confidence: float = 0.95) -> DataFrame:
@@ -288,3 +325,6 @@ FROM long GROUP BY column_name
 """
 
 DESCRIBE_NUMERIC_SQL = with_summary_sql(DESCRIBE_NUMERIC_SQL_BODY)
+
+
+ship_by_value(__name__)

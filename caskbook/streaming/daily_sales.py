@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caskbook.functions.columns import money_sum, sales_day
-from caskbook.streaming.updates import batch_writer, current_rows
+from caskbook.streaming.updates import batch_writer, current_rows, state_partitions
 
 LATE_DAYS = 7
 ORDER_SLACK_DAYS = 7
@@ -68,12 +68,14 @@ def start(
     checkpoint_dir: str,
     *,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the totals stream and the side-output stream over a streaming sales DataFrame.
 
     Totals are appended as per-batch updates under ``<output_dir>/totals``; diverted lines go
     to a Parquet file sink at ``<output_dir>/diverted``.  Each query keeps its progress under
-    ``checkpoint_dir``, so a restart resumes where it stopped.
+    ``checkpoint_dir``, so a restart resumes where it stopped.  ``partitions`` sets the number
+    of state partitions on first start (the session's shuffle partitions otherwise).
     """
     tagged = tag_lines(feed)
     totals = (
@@ -91,7 +93,8 @@ def start(
     )
     if available_now:
         totals, side = totals.trigger(availableNow=True), side.trigger(availableNow=True)
-    return totals.start(), side.start()
+    with state_partitions(feed.sparkSession, partitions):
+        return totals.start(), side.start()
 
 
 def current_totals(spark, output_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caskbook.functions.columns import money_sum
-from caskbook.streaming.updates import batch_writer, current_rows
+from caskbook.streaming.updates import batch_writer, current_rows, state_partitions
 
 KEYS = ["VendorNo", "Brand"]
 VALUES = ["TotalSalesQuantity", "TotalSalesDollars", "TotalSalesPrice", "TotalExciseTax"]
@@ -27,8 +27,18 @@ def running_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def start(feed: DataFrame, output_dir: str, checkpoint_dir: str, *, available_now: bool = True) -> StreamingQuery:
-    """Start the totals stream; per-batch updates go under ``<output_dir>/totals``."""
+def start(
+    feed: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    *,
+    available_now: bool = True,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Start the totals stream; per-batch updates go under ``<output_dir>/totals``.
+
+    ``partitions`` sets the number of state partitions on first start.
+    """
     writer = (
         running_totals(feed)
         .writeStream.outputMode("update")
@@ -37,7 +47,8 @@ def start(feed: DataFrame, output_dir: str, checkpoint_dir: str, *, available_no
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(feed.sparkSession, partitions):
+        return writer.start()
 
 
 def current_totals(spark, output_dir: str) -> DataFrame:

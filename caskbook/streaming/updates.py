@@ -10,6 +10,7 @@ sink exactly-once without transactions.
 
 from __future__ import annotations
 
+import contextlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,3 +41,22 @@ def stream_of_table(spark: SparkSession, folder: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Use ``n`` shuffle (and so state-store) partitions for streaming queries started inside.
+
+    A stateful query fixes its number of state partitions when it first starts and keeps it in
+    its checkpoint; size it to the feed rather than to the session's batch workloads.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
