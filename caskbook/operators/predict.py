@@ -40,9 +40,9 @@ def estimator(model: str):
     if model == "linear":
         return LinearRegression(featuresCol="features", labelCol=LABEL, regParam=0.0, elasticNetParam=0.0, solver="normal")
     if model == "random_forest":
-        return RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=50, maxDepth=8, seed=SEED)
+        return RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=40, maxDepth=8, seed=SEED)
     if model == "boosted_trees":
-        return GBTRegressor(featuresCol="features", labelCol=LABEL, maxIter=40, maxDepth=5, stepSize=0.1, seed=SEED)
+        return GBTRegressor(featuresCol="features", labelCol=LABEL, maxIter=25, maxDepth=5, stepSize=0.15, seed=SEED)
     raise ValueError(f"model must be one of {MODELS}")
 
 

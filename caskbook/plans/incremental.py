@@ -45,6 +45,20 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
+def _loaded_between(days: list[dt.date]) -> Column:
+    """A range on LoadedAt covering ``days`` that Parquet can use to skip row groups.
+
+    The exact day test follows it; the undated batch keeps lines without LoadedAt.
+    """
+    real = [d for d in days if d != UNDATED]
+    if not real:
+        return F.col("LoadedAt").isNull()
+    start = dt.datetime.combine(min(real), dt.time(), dt.timezone.utc)
+    end = dt.datetime.combine(max(real) + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    in_range = (F.col("LoadedAt") >= F.lit(start)) & (F.col("LoadedAt") < F.lit(end))
+    return in_range | F.col("LoadedAt").isNull() if UNDATED in days else in_range
+
+
 def batch_days(tables: RawTables) -> dict[str, Column]:
     """The batch-day expression of each fed table (undated rows map to the undated batch)."""
     undated = F.lit(UNDATED)
@@ -105,7 +119,7 @@ class SummaryRefresher:
         day_set = [F.lit(d) for d in days]
         purchases = self.tables.purchases.where(exprs["purchases"].isin(day_set))
         invoices = self.tables.vendor_invoice.where(exprs["vendor_invoice"].isin(day_set))
-        sales = self.tables.retail_sales.where(exprs["retail_sales"].isin(day_set))
+        sales = self.tables.retail_sales.where(_loaded_between(days) & exprs["retail_sales"].isin(day_set))
         return (
             S.purchase_summary(purchases, self.tables.purchase_prices),
             S.sales_summary(sales),
