@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskbook.functions.columns import money_label, money_sum, round_half_even_2, signed_ratio
+from caskbook.functions.measures import unit_purchase_price, unsold_inventory_value
 from caskbook.operators.summary import with_summary_sql
 
 TERCILES = (1 / 3, 2 / 3)
@@ -149,16 +150,11 @@ def analysis_export(filtered: DataFrame) -> DataFrame:
     Unsold value is negative when more was sold than bought.
     """
     edges = _tercile_edges(filtered)
-    qty = F.col("TotalPurchaseQuantity")
-    unsold = (
-        (qty - F.col("TotalSalesQuantity")).cast("decimal(20,0)")
-        * F.col("PurchasePrice").cast("decimal(20,2)")
-    ).cast("double")
     return filtered.select(
         "*",
-        signed_ratio("TotalPurchaseDollars", "TotalPurchaseQuantity").alias("UnitPurchasePrice"),
-        _order_size(qty, edges).alias("OrderSize"),
-        unsold.alias("UnsoldInventoryValue"),
+        unit_purchase_price().alias("UnitPurchasePrice"),
+        _order_size(F.col("TotalPurchaseQuantity"), edges).alias("OrderSize"),
+        unsold_inventory_value().alias("UnsoldInventoryValue"),
     )
 
 
