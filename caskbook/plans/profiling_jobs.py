@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caskbook.operators import procurement as PR
 from caskbook.operators import profiling as P
 from caskbook.operators import quality as Q
 from caskbook.plans.summary_jobs import summary_frame
@@ -80,3 +81,13 @@ def sales_feed_validation(spark: SparkSession, folder: str, store_dir: str | Non
     checked = Q.checked_sales_lines(t.retail_sales, t.purchase_prices)
     replace_table(Q.clean_sales_lines(checked), "sales_clean", store)
     return replace_table(Q.quarantined_sales_lines(checked), "sales_quarantine", store)
+
+
+def purchase_cost_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought at more than one unit cost, with earliest and latest cost."""
+    return PR.purchase_cost_changes(load_raw_tables(spark, folder).purchases)
+
+
+def vendor_payment_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from invoice to payment and from order to invoice, per vendor."""
+    return PR.vendor_payment_terms(load_raw_tables(spark, folder).vendor_invoice)

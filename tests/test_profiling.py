@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from caskbook.operators import forecast_inputs as FI
+from caskbook.operators import procurement as PR
 from caskbook.operators import profiling as P
 from caskbook.operators import quality as Q
 from caskbook.plans import forecast_input_jobs as FJ
@@ -29,6 +30,8 @@ CASES = [
     (FJ.forecast_coverage, FI.FORECAST_COVERAGE_SQL),
     (FJ.forecast_calendar, FI.FORECAST_CALENDAR_SQL),
     (FJ.seasonal_features, FI.SEASONAL_FEATURES_SQL),
+    (J.purchase_cost_changes, PR.PURCHASE_COST_CHANGES_SQL),
+    (J.vendor_payment_terms, PR.VENDOR_PAYMENT_TERMS_SQL),
 ]
 
 
