@@ -43,6 +43,7 @@ TREND_PRIOR = 5.0
 SIGMA_PRIOR = 0.5
 INTERVAL_WIDTH = 0.95
 N_SAMPLES = 1000
+SAMPLE_BLOCK = 100
 ITERATIONS = 40
 MIN_SIGMA = 1e-4
 
@@ -184,8 +185,13 @@ class Fit:
                 starts = rng.uniform(1, horizon, (N_SAMPLES, width))
                 sizes = rng.laplace(0, scale, (N_SAMPLES, width))
                 sizes[np.arange(width)[None, :] >= counts[:, None]] = 0.0
-                hinge = np.maximum(t[None, None, :] - starts[:, :, None], 0.0)
-                extra = np.einsum("sk,skt->st", sizes, hinge)
+                ahead = np.flatnonzero(t > 1)
+                # New slope changes start after the history, so only later dates move; blocks of
+                # samples keep the (samples x changes x dates) product small.
+                for lo in range(0, N_SAMPLES, SAMPLE_BLOCK):
+                    hi = lo + SAMPLE_BLOCK
+                    hinge = np.maximum(t[None, None, ahead] - starts[lo:hi, :, None], 0.0)
+                    extra[lo:hi, ahead] = np.einsum("sk,skt->st", sizes[lo:hi], hinge)
         trend = (base[None, :] + extra) * self.y_scale
         noise = rng.standard_normal((N_SAMPLES, len(t))) * self.sigma * self.y_scale
         if self.mode == "additive":
