@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskbook.functions.columns import sales_day
+from caskbook.functions.lineage import materialize
 from caskbook.functions.shipping import ship_by_value
 from caskbook.operators import forecast_inputs as FI
 from caskbook.operators.forecast_model import fit_and_predict
@@ -32,16 +33,6 @@ FORECAST_COLUMNS = ["ds", "VendorNo", "VendorName", "Target", "yhat", "yhat_lowe
 FILES_SCHEMA = "file_name string, VendorNo bigint, Target string, n_rows bigint"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small intermediate result through the cluster's checkpoint folder.
-
-    Without a configured checkpoint folder the plan stays lazy and is recomputed where used.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 def holidays_by_date(holidays: DataFrame) -> DataFrame:
     """Holiday names per date; at most a few per date, a few dozen dates per year."""
     return holidays.groupBy("ds").agg(F.sort_array(F.collect_set("holiday")).alias("holidays"))

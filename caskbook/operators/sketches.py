@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caskbook.functions.lineage import materialize
+
 QUANTILES = (0.25, 0.5, 0.75)
 QUANTILE_ACCURACY = 1000
 DISTINCT_RSD = 0.01
@@ -39,8 +41,10 @@ def approx_vendor_sales_quantiles(retail_sales: DataFrame, accuracy: int = QUANT
 
 def approx_distinct_counts(retail_sales: DataFrame) -> DataFrame:
     """Estimated distinct brands, stores and items per vendor; exact below 100."""
-    est = retail_sales.groupBy("VendorNo").agg(
-        *[F.approx_count_distinct(c, DISTINCT_RSD).alias(name) for name, c in DISTINCT_COLUMNS.items()]
+    est = materialize(
+        retail_sales.groupBy("VendorNo").agg(
+            *[F.approx_count_distinct(c, DISTINCT_RSD).alias(name) for name, c in DISTINCT_COLUMNS.items()]
+        )
     )
     small = est.where(
         F.least(*[F.col(n) for n in DISTINCT_COLUMNS]) < RECOUNT_BELOW

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from caskbook.functions.columns import finite, nan_to_null, signed_ratio
 from caskbook.functions.shipping import ship_by_value
+from caskbook.functions.lineage import materialize
 from caskbook.functions.student_t import t_quantile, t_two_sided_p
 from caskbook.operators.summary import NUMERIC_SUMMARY_COLUMNS, with_summary_sql
 
@@ -230,7 +231,7 @@ def correlation_matrix(filtered: DataFrame, columns: list[str] = NUMERIC_SUMMARY
     Null with fewer than two such rows or a constant column; clipped to [-1, 1].
     """
     values = filtered.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    parts = values.mapInPandas(_pair_moments(list(columns)), MOMENT_SCHEMA)
+    parts = materialize(values.mapInPandas(_pair_moments(list(columns)), MOMENT_SCHEMA))
     keys = ["col_a", "col_b"]
     n = F.col("n").cast("double")
     means = parts.groupBy(*keys).agg(
@@ -251,7 +252,7 @@ def correlation_matrix(filtered: DataFrame, columns: list[str] = NUMERIC_SUMMARY
         F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr"
     )
     grid = F.array(*[F.lit(c) for c in columns])
-    every_pair = values.agg(F.count("*").alias("rows")).select(F.explode(grid).alias("col_a")).select(
+    every_pair = parts.agg(F.count("*").alias("rows")).select(F.explode(grid).alias("col_a")).select(
         "col_a", F.explode(grid).alias("col_b")
     )
     return every_pair.join(corr.unionByName(mirrored), keys, "left").select(*keys, "corr")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskbook.operators import predict as M
-from caskbook.operators.forecast import materialize
+from caskbook.functions.lineage import materialize
 from caskbook.plans.summary_jobs import summary_frame
 from caskbook.sources.store import default_store_dir, new_version_path, replace_table
 

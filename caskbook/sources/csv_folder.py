@@ -13,8 +13,6 @@ are never collected.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,9 +57,9 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> D
     )
 
 
-def infer_types(text: DataFrame) -> dict[str, str]:
-    """The SQL type of each column, inferred from all of its non-null values."""
-    exprs = []
+def infer_types(text: DataFrame) -> tuple[dict[str, str], int]:
+    """The SQL type of each column, inferred from all of its non-null values, and the row count."""
+    exprs = [F.count("*").alias("rows")]
     for i, c in enumerate(text.columns):
         v = F.col(f"`{c}`")
         frac = F.length(F.regexp_extract(v, r"\.([0-9]+)$", 1))
@@ -85,26 +83,19 @@ def infer_types(text: DataFrame) -> dict[str, str]:
             types[c] = f"decimal({precision},{scale})" if precision <= MAX_PRECISION else "double"
         else:
             types[c] = "string"
-    return types
+    return types, row["rows"]
 
 
-def typed_table(text: DataFrame) -> DataFrame:
-    types = infer_types(text)
-    return text.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in types.items()])
+def typed_table(text: DataFrame) -> tuple[DataFrame, int]:
+    types, rows = infer_types(text)
+    return text.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in types.items()]), rows
 
 
 def ingest_csv_folder(spark: SparkSession, landing_dir: str, store_dir: str, multi_line: bool = False) -> DataFrame:
     """Store each CSV file of ``landing_dir`` as a table; one row per file with its shape."""
     shapes = []
     for name, path in csv_files(spark, landing_dir):
-        stored = replace_table(typed_table(read_csv_text(spark, path, multi_line)), name, store_dir)
-        shapes.append(
-            stored.agg(
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("n_rows"),
-                F.lit(len(stored.columns)).cast("int").alias("n_cols"),
-            )
-        )
-    if not shapes:
-        return spark.createDataFrame([], "table_name string, n_rows bigint, n_cols int")
-    return reduce(DataFrame.unionByName, shapes)
+        typed, rows = typed_table(read_csv_text(spark, path, multi_line))
+        stored = replace_table(typed, name, store_dir)
+        shapes.append((name, rows, len(stored.columns)))
+    return spark.createDataFrame(shapes, "table_name string, n_rows bigint, n_cols int")
