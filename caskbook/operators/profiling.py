@@ -414,3 +414,30 @@ FROM retail_sales s
 WHERE NOT EXISTS (SELECT 1 FROM bought b WHERE b.VendorNumber = s.VendorNo AND b.Brand = s.Brand)
 GROUP BY s.VendorNo, s.Brand
 """
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (
+    WITH flags AS (SELECT CASE WHEN COLUMNS(*) IS NULL THEN 1 ELSE 0 END FROM {t}),
+    long AS (UNPIVOT flags ON COLUMNS(*) INTO NAME column_name VALUE is_null)
+    SELECT '{t}' AS table_name, column_name, CAST(SUM(is_null) AS BIGINT) AS n_nulls, COUNT(*) AS n_rows
+    FROM long GROUP BY column_name)"""
+    for t in RAW_TABLES
+)
+
+_TABLE_LIST = ", ".join(f"'{t}'" for t in RAW_TABLES)
+
+SCHEMA_PROFILE_SQL = f"""
+WITH cols AS (
+    SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS ordinal,
+           CASE WHEN data_type = 'VARCHAR' THEN 'string' WHEN data_type = 'BIGINT' THEN 'bigint'
+                WHEN data_type = 'INTEGER' THEN 'int' WHEN data_type = 'DOUBLE' THEN 'double'
+                WHEN data_type = 'DATE' THEN 'date' WHEN data_type LIKE 'TIMESTAMP%' THEN 'timestamp'
+                ELSE lower(data_type) END AS data_type,
+           (data_type IN ('BIGINT', 'INTEGER', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT')
+            OR data_type LIKE 'DECIMAL%') AS is_numeric
+    FROM information_schema.columns WHERE table_name IN ({_TABLE_LIST})
+), shape AS (SELECT table_name, CAST(COUNT(*) AS INTEGER) AS n_cols FROM cols GROUP BY table_name),
+counts AS ({" UNION ALL ".join(f"SELECT '{t}' AS table_name, COUNT(*) AS n_rows FROM {t}" for t in RAW_TABLES)})
+SELECT c.table_name, c.column_name, c.ordinal, c.data_type, c.is_numeric, k.n_rows, s.n_cols
+FROM cols c JOIN shape s ON c.table_name = s.table_name JOIN counts k ON k.table_name = c.table_name
+"""

@@ -15,6 +15,8 @@ from conftest import RAW, assert_same_rows
 CASES = [
     (J.table_row_counts, P.TABLE_ROW_COUNTS_SQL),
     (J.table_preview, P.TABLE_PREVIEW_SQL),
+    (J.schema_profile, P.SCHEMA_PROFILE_SQL),
+    (J.null_counts, P.NULL_COUNTS_SQL),
     (J.distinct_vendor_names, P.DISTINCT_VENDOR_NAMES_SQL),
     (J.distinct_counts, P.DISTINCT_COUNTS_SQL),
     (J.key_violations, P.KEY_VIOLATIONS_SQL),
