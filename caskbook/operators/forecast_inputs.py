@@ -254,3 +254,42 @@ SEASONAL_FEATURES_SQL = f"""
 WITH {_CALENDAR_CTE.strip()}
 SELECT ds, {_seasonal_sql()} FROM (SELECT DISTINCT ds FROM calendar)
 """
+
+
+def _first_weekday_on_or_after_sql(d: str, isodow: int) -> str:
+    return f"({d} + CAST(({7 + isodow} - isodow({d})) % 7 AS INTEGER))"
+
+
+def _holidays_sql() -> str:
+    fixed = []
+    for name, month, day in FIXED_HOLIDAYS:
+        d = f"make_date(y, {month}, {day})"
+        valid = f"y >= {JUNETEENTH_FIRST_YEAR}" if month == 6 else "TRUE"
+        fixed.append(f"SELECT {d} AS ds, '{name.replace(chr(39), chr(39) * 2)}' AS holiday FROM years WHERE {valid}")
+        observed = f"CASE isodow({d}) WHEN 6 THEN {d} - 1 WHEN 7 THEN {d} + 1 END"
+        fixed.append(
+            f"SELECT {observed}, '{name.replace(chr(39), chr(39) * 2)} (observed)' FROM years "
+            f"WHERE {valid} AND isodow({d}) IN (6, 7)"
+        )
+    mon, thu = 1, 4
+    floating = [
+        ("Martin Luther King Jr. Day", f"{_first_weekday_on_or_after_sql('make_date(y, 1, 1)', mon)} + 14"),
+        ("Washington''s Birthday", f"{_first_weekday_on_or_after_sql('make_date(y, 2, 1)', mon)} + 14"),
+        ("Memorial Day", _first_weekday_on_or_after_sql("make_date(y, 5, 25)", mon)),
+        ("Labor Day", _first_weekday_on_or_after_sql("make_date(y, 9, 1)", mon)),
+        ("Columbus Day", f"{_first_weekday_on_or_after_sql('make_date(y, 10, 1)', mon)} + 7"),
+        ("Thanksgiving", f"{_first_weekday_on_or_after_sql('make_date(y, 11, 1)', thu)} + 21"),
+    ]
+    rows = fixed + [f"SELECT {expr}, '{name}' FROM years" for name, expr in floating]
+    return " UNION ALL ".join(rows)
+
+
+HOLIDAY_CALENDAR_SQL = f"""
+WITH {_CALENDAR_CTE.strip()},
+years AS (
+    SELECT CAST(y AS INTEGER) AS y FROM range(
+        (SELECT year(MIN({_DAY_SQL})) FROM retail_sales),
+        (SELECT year(MAX(ds)) FROM calendar) + 1) r(y)
+)
+SELECT CAST(ds AS DATE) AS ds, holiday FROM ({_holidays_sql()})
+"""

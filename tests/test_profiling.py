@@ -32,6 +32,7 @@ CASES = [
     (FJ.forecast_coverage, FI.FORECAST_COVERAGE_SQL),
     (FJ.forecast_calendar, FI.FORECAST_CALENDAR_SQL),
     (FJ.seasonal_features, FI.SEASONAL_FEATURES_SQL),
+    (FJ.holiday_calendar, FI.HOLIDAY_CALENDAR_SQL),
     (J.purchase_cost_changes, PR.PURCHASE_COST_CHANGES_SQL),
     (J.vendor_payment_terms, PR.VENDOR_PAYMENT_TERMS_SQL),
 ]
