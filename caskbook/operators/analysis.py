@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from caskbook.functions.columns import money_label, money_sum, round_half_even_2, signed_ratio
 from caskbook.functions.measures import unit_purchase_price, unsold_inventory_value
-from caskbook.operators.summary import with_summary_sql
+from caskbook.operators.stats import long_values_sql
+from caskbook.operators.summary import NUMERIC_SUMMARY_COLUMNS, with_summary_sql
 
 TERCILES = (1 / 3, 2 / 3)
 
@@ -617,3 +618,31 @@ SELECT VendorNumber, n_rows, TotalPurchaseDollars, TotalSalesDollars, GrossProfi
        FreightCost, {_ratio_sql("FreightCost", "TotalPurchaseDollars")} AS FreightPerDollar, UnsoldUnits
 FROM per_vendor, total
 """)
+
+
+def _box_sql() -> str:
+    return with_summary_sql(f"""
+, {_EXPORT_CTE.strip()},
+vals AS (
+    SELECT * FROM (
+        SELECT column_name, 'all' AS group_name, value FROM ({long_values_sql("vendor_sales_summary", NUMERIC_SUMMARY_COLUMNS)})
+        UNION ALL
+        SELECT 'UnitPurchasePrice', OrderSize, CAST(UnitPurchasePrice AS DOUBLE) FROM analysis_export
+    ) WHERE value IS NOT NULL AND isfinite(value)
+),
+q AS (
+    SELECT column_name, group_name, COUNT(*) AS n, quantile_cont(value, 0.25) AS q1,
+           quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3
+    FROM vals GROUP BY ALL
+),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo_f, q3 + 1.5 * (q3 - q1) AS hi_f FROM q)
+SELECT f.column_name, f.group_name, f.n, f.q1, f.median, f.q3,
+       MIN(v.value) FILTER (WHERE v.value >= f.lo_f) AS lower_whisker,
+       MAX(v.value) FILTER (WHERE v.value <= f.hi_f) AS upper_whisker,
+       COUNT(*) FILTER (WHERE v.value < f.lo_f OR v.value > f.hi_f) AS n_outliers
+FROM f JOIN vals v ON v.column_name = f.column_name AND v.group_name = f.group_name
+GROUP BY f.column_name, f.group_name, f.n, f.q1, f.median, f.q3
+""")
+
+
+BOX_STATS_SQL = _box_sql()

@@ -305,7 +305,7 @@ def margin_welch_t_test(segments: DataFrame, alpha: float = 0.05) -> DataFrame:
 # Reference SQL (DuckDB dialect).
 
 
-def _long_sql(table: str, columns: list[str]) -> str:
+def long_values_sql(table: str, columns: list[str]) -> str:
     return " UNION ALL ".join(
         f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM {table}" for c in columns
     )
@@ -316,7 +316,7 @@ def _nan_null(e: str) -> str:
 
 
 DESCRIBE_NUMERIC_SQL_BODY = f"""
-, long AS ({_long_sql("vendor_sales_summary", NUMERIC_SUMMARY_COLUMNS)})
+, long AS ({long_values_sql("vendor_sales_summary", NUMERIC_SUMMARY_COLUMNS)})
 SELECT column_name, COUNT(value) AS count, {_nan_null("AVG(value)")} AS mean,
        CASE WHEN COUNT(value) < 2 OR MIN(value) = '-Infinity'::DOUBLE OR MAX(value) = 'Infinity'::DOUBLE
             THEN NULL ELSE STDDEV_SAMP(value) END AS std,
@@ -329,3 +329,99 @@ DESCRIBE_NUMERIC_SQL = with_summary_sql(DESCRIBE_NUMERIC_SQL_BODY)
 
 
 ship_by_value(__name__)
+
+
+def _isfinite_sql(e: str) -> str:
+    return f"({e} IS NOT NULL AND isfinite({e}))"
+
+
+_SEGMENTS_CTE = """
+seg_q AS (
+    SELECT quantile_cont(TotalSalesDollars, 0.25) AS q25, quantile_cont(TotalSalesDollars, 0.75) AS q75
+    FROM filtered_summary
+),
+segments AS (
+    SELECT 'top' AS segment, ProfitMargin FROM filtered_summary, seg_q WHERE TotalSalesDollars >= q75
+    UNION ALL
+    SELECT 'low', ProfitMargin FROM filtered_summary, seg_q WHERE TotalSalesDollars <= q25
+)"""
+
+_DISTRIBUTION_CTE = f"""
+{_SEGMENTS_CTE.strip()},
+dist AS (
+    SELECT * FROM (
+        SELECT 'summary' AS source, * FROM ({long_values_sql("vendor_sales_summary", NUMERIC_SUMMARY_COLUMNS)})
+        UNION ALL
+        SELECT 'filtered', * FROM ({long_values_sql("filtered_summary", NUMERIC_SUMMARY_COLUMNS)})
+        UNION ALL
+        SELECT segment, 'ProfitMargin', CAST(ProfitMargin AS DOUBLE) FROM segments
+    ) WHERE {_isfinite_sql("value")}
+)"""
+
+NUMERIC_HISTOGRAMS_SQL = with_summary_sql(f"""
+, {_DISTRIBUTION_CTE.strip()},
+b0 AS (SELECT source, column_name, MIN(value) AS lo0, MAX(value) AS hi0 FROM dist GROUP BY ALL),
+bounds AS (
+    SELECT source, column_name,
+           CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+           CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi
+    FROM b0
+),
+w AS (SELECT *, (hi - lo) / {BINS} AS w FROM bounds),
+raw AS (
+    SELECT d.source, d.column_name, d.value, w.lo, w.w,
+           LEAST(GREATEST(CAST(floor((d.value - w.lo) / w.w) AS INTEGER), 0), {BINS - 1}) AS r
+    FROM dist d JOIN w ON d.source = w.source AND d.column_name = w.column_name
+),
+binned AS (
+    SELECT source, column_name,
+           CASE WHEN value < lo + r * w THEN r - 1
+                WHEN r < {BINS - 1} AND value >= lo + (r + 1) * w THEN r + 1 ELSE r END AS bin
+    FROM raw
+),
+counts AS (SELECT source, column_name, bin, COUNT(*) AS n FROM binned GROUP BY ALL)
+SELECT w.source, w.column_name, CAST(g.b AS INTEGER) AS bin, w.lo + g.b * w.w AS lower,
+       w.lo + (g.b + 1) * w.w AS upper, COALESCE(c.n, 0) AS n
+FROM w, range({BINS}) g(b)
+LEFT JOIN counts c ON c.source = w.source AND c.column_name = w.column_name AND c.bin = g.b
+""")
+
+KDE_CURVES_SQL = with_summary_sql(f"""
+, {_DISTRIBUTION_CTE.strip()},
+stats AS (
+    SELECT source, column_name, COUNT(*) AS n, STDDEV_SAMP(value) AS s, MIN(value) AS lo, MAX(value) AS hi
+    FROM dist GROUP BY ALL HAVING COUNT(*) >= 2 AND STDDEV_SAMP(value) > 0
+),
+grid AS (
+    SELECT s.*, s.s * pow(CAST(s.n AS DOUBLE), -0.2) AS h, CAST(g.j AS INTEGER) AS point,
+           s.lo + g.j * (s.hi - s.lo) / {KDE_POINTS - 1} AS x
+    FROM stats s, range({KDE_POINTS}) g(j)
+),
+sums AS (
+    SELECT g.source, g.column_name, g.point, g.x, g.n, g.h, g.lo, g.hi,
+           SUM(exp(-pow(g.x - d.value, 2) / (2 * g.h * g.h))) AS ksum
+    FROM grid g JOIN dist d ON d.source = g.source AND d.column_name = g.column_name
+    GROUP BY ALL
+)
+SELECT source, column_name, point, x, ksum / (n * h * sqrt(2 * pi())) AS density,
+       ksum / (n * h * sqrt(2 * pi())) * n * (hi - lo) / {BINS} AS scaled
+FROM sums
+""")
+
+
+def _corr_pairs_sql() -> str:
+    parts = []
+    cols = NUMERIC_SUMMARY_COLUMNS
+    for i, a in enumerate(cols):
+        for b in cols[i:]:
+            cond = f"{_isfinite_sql(f'CAST({a} AS DOUBLE)')} AND {_isfinite_sql(f'CAST({b} AS DOUBLE)')}"
+            c = f"corr(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) FILTER (WHERE {cond})"
+            e = f"CASE WHEN isnan({c}) THEN NULL ELSE LEAST(GREATEST({c}, -1), 1) END"
+            parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, {e} AS corr FROM filtered_summary")
+            if a != b:
+                parts.append(f"SELECT '{b}', '{a}', {e} FROM filtered_summary")
+    return " UNION ALL ".join(parts)
+
+
+CORRELATION_MATRIX_SQL = with_summary_sql(_corr_pairs_sql())
+

@@ -131,3 +131,13 @@ def test_reports_run_on_real_segments(spark, sf01):
     r = J.margin_welch_t_test(spark, sf01).collect()[0]
     assert r.n_top == (seg.segment == "top").sum() and r.n_low == (seg.segment == "low").sum()
     assert 0 <= r.p_value <= 1
+
+
+@pytest.mark.parametrize("name", ["numeric_histograms", "kde_curves", "correlation_matrix", "box_stats"])
+def test_distribution_reports_match_sql(spark, sf01, odd, name):
+    from conftest import assert_same_rows as same
+
+    sql = {"numeric_histograms": ST.NUMERIC_HISTOGRAMS_SQL, "kde_curves": ST.KDE_CURVES_SQL,
+           "correlation_matrix": ST.CORRELATION_MATRIX_SQL, "box_stats": A.BOX_STATS_SQL}[name]
+    for folder in (sf01, odd):
+        same(getattr(J, name)(spark, folder), sql, folder)
