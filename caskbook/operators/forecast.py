@@ -18,7 +18,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskbook.functions.columns import sales_day
 from caskbook.functions.lineage import materialize
 from caskbook.functions.shipping import ship_by_value
 from caskbook.operators import forecast_inputs as FI
@@ -74,13 +73,15 @@ class ForecastPlan:
         mode: str = "multiplicative",
     ):
         self.target, self.mode, self.horizon = target, mode, horizon
-        self.sales = retail_sales
-        self.vendors = FI.top_forecast_vendors(retail_sales, n)
-        self.series = materialize(FI.vendor_series(retail_sales, self.vendors, target))
+        # One pass over the sales lines: totals per vendor, name spelling and day (dated or
+        # not), small enough to keep and reuse for the vendor choice, the series and the bounds.
+        self.daily = materialize(FI.daily_vendor_sales(retail_sales))
+        self.vendors = FI.top_forecast_vendors(self.daily, n)
+        self.series = materialize(FI.series_from_daily(self.daily, self.vendors, target))
         days = self.series.select("VendorNo", "ds")
         self.coverage = FI.series_coverage(days, self.vendors, horizon)
         self.calendar = FI.forecast_calendar(days, self.coverage, horizon)
-        first = retail_sales.select(sales_day("SalesDate").alias("ds")).agg(F.min("ds")).scalar()
+        first = self.daily.agg(F.min("ds")).scalar()
         bounds = self.calendar.agg(first.alias("first_day"), F.max("ds").alias("last_day"))
         self.holidays = FI.holiday_calendar(bounds)
 
@@ -98,7 +99,7 @@ class ForecastPlan:
 
     def last_sales_day(self):
         """The latest sales day of any vendor, as a scalar subquery."""
-        return self.sales.select(sales_day("SalesDate").alias("ds")).agg(F.max("ds")).scalar()
+        return self.daily.agg(F.max("ds")).scalar()
 
 
 def forecast_summary(forecast: DataFrame, last_day, target: str = "SalesDollars", horizon: int = FI.DEFAULT_HORIZON):

@@ -40,32 +40,45 @@ def daily_vendor_sales(retail_sales: DataFrame) -> DataFrame:
 
 
 def top_forecast_vendors(retail_sales: DataFrame, n: int = DEFAULT_TOP_VENDORS) -> DataFrame:
-    """The n vendor codes with the largest raw sales dollars, ties to the smaller code."""
+    """The n vendor codes with the largest raw sales dollars, ties to the smaller code.
+
+    Accepts sales lines or their daily totals (every line counts, dated or not).
+    """
     totals = retail_sales.groupBy("VendorNo").agg(money_sum("SalesDollars").alias("SalesDollars"))
     order = [F.desc("SalesDollars"), F.asc("VendorNo")]
     top = totals.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "VendorNo", "SalesDollars")
 
 
-def vendor_series(retail_sales: DataFrame, vendors: DataFrame, target: str = "SalesDollars") -> DataFrame:
-    """One (VendorNo, ds, y) row per sales day of each chosen vendor, with that day's name.
+def series_from_daily(daily: DataFrame, vendors: DataFrame, target: str = "SalesDollars") -> DataFrame:
+    """One (VendorNo, ds, VendorName, y) row per sales day of each chosen vendor.
 
-    A day's value is the target summed over the lines of one name spelling, the smallest when
-    several occur; spellings are never added together.  Lines without a name count only on a
-    day that has no named line.
+    ``daily`` holds totals per vendor, name spelling and day.  A day's value is the target of
+    one spelling, the smallest when several occur; spellings are never added together.  Lines
+    without a name count only on a day that has no named line.
     """
     if target not in TARGETS:
         raise ValueError(f"target must be one of {TARGETS}")
     chosen = F.broadcast(vendors.select("VendorNo"))
-    daily = daily_vendor_sales(retail_sales.join(chosen, "VendorNo", "left_semi")).where(F.col("ds").isNotNull())
+    dated = daily.join(chosen, "VendorNo", "left_semi").where(F.col("ds").isNotNull())
     pick = F.min(F.struct(F.col("VendorName").isNull().alias("unnamed"), "VendorName", target))
     return (
-        daily.groupBy("VendorNo", "ds")
+        dated.groupBy("VendorNo", "ds")
         .agg(pick.alias("p"))
         .select("VendorNo", "ds", F.col("p.VendorName").alias("VendorName"), F.col(f"p.{target}").cast("double").alias("y"))
     )
 
 
+def vendor_series(retail_sales: DataFrame, vendors: DataFrame, target: str = "SalesDollars") -> DataFrame:
+    """The daily series of the chosen vendors straight from sales lines.
+
+    The vendor filter is a broadcast semi-join (at most n vendors) applied before the lines
+    are summed per vendor, name and day.
+    """
+    chosen = F.broadcast(vendors.select("VendorNo"))
+    return series_from_daily(daily_vendor_sales(retail_sales.join(chosen, "VendorNo", "left_semi")), vendors, target)
+
+
 def series_coverage(series_days: DataFrame, vendors: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Days, first and last day and eligibility per chosen vendor (vendors without days kept)."""
     stats = series_days.groupBy("VendorNo").agg(
