@@ -73,3 +73,21 @@ def test_sales_totals_stream_equals_batch_sums(spark, tmp_path):
     assert got[(1, 11)] == (1, 5.0, None)
     assert got[(2, 20)] == (2, 14.0, 0.4)
     assert len(got) == 5
+
+
+def test_compaction_keeps_current_rows(spark, tmp_path):
+    from caskbook.streaming.updates import compact, current_rows
+
+    feed_dir, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    os.makedirs(feed_dir)
+    lines = _lines()
+    _write(feed_dir, lines.iloc[:4], "a.parquet", 1_700_000_000)
+    sales_totals.start(stream_of_table(spark, feed_dir, 1), out, ckpt).awaitTermination()
+    root = f"{out}/totals"
+    before = sorted(current_rows(spark, root, sales_totals.KEYS, sales_totals.VALUES).collect())
+    assert compact(spark, root, sales_totals.KEYS, sales_totals.VALUES) is not None
+    assert sorted(current_rows(spark, root, sales_totals.KEYS, sales_totals.VALUES).collect()) == before
+    _write(feed_dir, lines.iloc[4:], "b.parquet", 1_700_000_100)
+    sales_totals.start(stream_of_table(spark, feed_dir, 1), out, ckpt).awaitTermination()
+    after = {(r.VendorNo, r.Brand): r.TotalSalesQuantity for r in sales_totals.current_totals(spark, out).collect()}
+    assert after[(1, 10)] == 4 and after[(2, 20)] == 2 and len(after) == 5
