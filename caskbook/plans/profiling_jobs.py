@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caskbook.operators import procurement as PR
 from caskbook.operators import profiling as P
 from caskbook.operators import quality as Q
 from caskbook.plans.summary_jobs import summary_frame
-from caskbook.sources.store import default_store_dir, replace_table
+from caskbook.sources.store import default_store_dir, new_version_path, replace_view
 from caskbook.sources.tables import load_raw_tables
 
 
@@ -72,15 +73,27 @@ def unmatched_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_feed_validation(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
-    """Split the sales feed into stored tables ``sales_clean`` and ``sales_quarantine``.
+    """Check every sales line once and publish views ``sales_clean`` and ``sales_quarantine``.
 
-    Returns the quarantine rows: one per failing line and failed rule, with the reason.
+    The checked lines are written in one pass to a new version of ``sales_feed_checked``,
+    partitioned by status (clean or quarantine), so each view reads only its own partition.  Returns
+    the quarantine rows: one per failing line and failed rule, with the reason.
     """
     store = store_dir or default_store_dir(spark)
     t = load_raw_tables(spark, folder)
     checked = Q.checked_sales_lines(t.retail_sales, t.purchase_prices)
-    replace_table(Q.clean_sales_lines(checked), "sales_clean", store)
-    return replace_table(Q.quarantined_sales_lines(checked), "sales_quarantine", store)
+    location = new_version_path(store, "sales_feed_checked")
+    status = F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
+    checked.withColumn("status", status).write.partitionBy("status").parquet(location)
+    source = "parquet.`" + location.replace("`", "``") + "`"
+    line_columns = ", ".join(f"`{c}`" for c in t.retail_sales.columns)
+    replace_view(spark, "sales_clean", f"SELECT {line_columns} FROM {source} WHERE status = 'clean'")
+    quarantine_columns = ", ".join(f"`{c}`" for c in Q.QUARANTINE_COLUMNS)
+    return replace_view(
+        spark,
+        "sales_quarantine",
+        f"SELECT {quarantine_columns}, explode(reasons) AS reason FROM {source} WHERE status = 'quarantine'",
+    )
 
 
 def purchase_cost_changes(spark: SparkSession, folder: str) -> DataFrame:

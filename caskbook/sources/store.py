@@ -63,3 +63,19 @@ def point_table(spark: SparkSession, name: str, location: str, *, fmt: str = "pa
             raise ValueError(f"table {name} is a {existing.tableType} table; not replacing it")
         spark.sql(f"DROP TABLE {_quoted(name)}")
     spark.catalog.createTable(name, path=location, source=fmt)
+
+
+def replace_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:
+    """Create or replace catalog view ``name`` as ``select_sql`` and return it.
+
+    An external table of the same name (an earlier version of this store) is unregistered
+    first; its files stay where they are.
+    """
+    if spark.catalog.tableExists(name):
+        existing = spark.catalog.getTable(name)
+        if existing.tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {_quoted(name)}")
+        elif existing.tableType not in ("VIEW", "TEMPORARY"):
+            raise ValueError(f"table {name} is a {existing.tableType} table; not replacing it")
+    spark.sql(f"CREATE OR REPLACE VIEW {_quoted(name)} AS {select_sql}")
+    return spark.table(name)
