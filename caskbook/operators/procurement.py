@@ -65,6 +65,24 @@ def vendor_payment_terms(vendor_invoice: DataFrame, late_days: int = LATE_PAYMEN
     )
 
 
+def receiving_lead_time(purchases: DataFrame) -> DataFrame:
+    """Days from order to receipt per vendor, counted once per purchase order.
+
+    Lines of one order share vendor and dates, so each order is reduced to its (PODate,
+    ReceivingDate) first; orders without either date are left out of the day statistics.
+    """
+    orders = purchases.groupBy("VendorNumber", "PONumber").agg(
+        F.min("PODate").alias("PODate"), F.max("ReceivingDate").alias("ReceivingDate")
+    )
+    days = F.datediff("ReceivingDate", "PODate")
+    return orders.groupBy("VendorNumber").agg(
+        F.count("*").alias("n_orders"),
+        F.avg(days).alias("avg_lead_days"),
+        F.min(days).alias("min_lead_days"),
+        F.max(days).alias("max_lead_days"),
+    )
+
+
 PURCHASE_COST_CHANGES_SQL = """
 WITH priced AS (
     SELECT VendorNumber, Brand, PODate, CAST(PurchasePrice AS DOUBLE) AS cost, Dollars
@@ -94,3 +112,13 @@ SELECT VendorNumber, COUNT(*) AS n_invoices, COUNT(*) FILTER (WHERE PayDate IS N
        AVG(InvoiceDate - PODate) AS avg_days_to_invoice
 FROM vendor_invoice GROUP BY VendorNumber
 """
+
+RECEIVING_LEAD_TIME_SQL = """
+WITH orders AS (
+    SELECT VendorNumber, PONumber, MIN(PODate) AS PODate, MAX(ReceivingDate) AS ReceivingDate
+    FROM purchases GROUP BY VendorNumber, PONumber
+)
+SELECT VendorNumber, COUNT(*) AS n_orders, AVG(ReceivingDate - PODate) AS avg_lead_days,
+       MIN(ReceivingDate - PODate) AS min_lead_days, MAX(ReceivingDate - PODate) AS max_lead_days
+FROM orders GROUP BY VendorNumber
+"""

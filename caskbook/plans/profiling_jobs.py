@@ -104,3 +104,8 @@ def purchase_cost_changes(spark: SparkSession, folder: str) -> DataFrame:
 def vendor_payment_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Days from invoice to payment and from order to invoice, per vendor."""
     return PR.vendor_payment_terms(load_raw_tables(spark, folder).vendor_invoice)
+
+
+def receiving_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from order to receipt per vendor, one count per purchase order."""
+    return PR.receiving_lead_time(load_raw_tables(spark, folder).purchases)

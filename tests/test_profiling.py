@@ -35,6 +35,7 @@ CASES = [
     (FJ.holiday_calendar, FI.HOLIDAY_CALENDAR_SQL),
     (J.purchase_cost_changes, PR.PURCHASE_COST_CHANGES_SQL),
     (J.vendor_payment_terms, PR.VENDOR_PAYMENT_TERMS_SQL),
+    (J.receiving_lead_time, PR.RECEIVING_LEAD_TIME_SQL),
 ]
 
 
