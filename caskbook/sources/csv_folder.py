@@ -58,26 +58,30 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> D
 
 
 def infer_types(text: DataFrame) -> tuple[dict[str, str], int]:
-    """The SQL type of each column, inferred from all of its non-null values, and the row count."""
+    """The SQL type of each column, inferred from all of its non-null values, and the row count.
+
+    Each value is classified once (0 null, 1 integer, 2 decimal, 3 text) and the column takes
+    the widest class; decimal scale and integer digits come from the position of the point.
+    """
     exprs = [F.count("*").alias("rows")]
     for i, c in enumerate(text.columns):
         v = F.col(f"`{c}`")
-        frac = F.length(F.regexp_extract(v, r"\.([0-9]+)$", 1))
-        whole = F.length(F.regexp_extract(v, r"^[+-]?([0-9]*)", 1))
+        kind = F.when(v.isNull(), 0).when(v.rlike(INTEGER_TEXT), 1).when(v.rlike(DECIMAL_TEXT), 2).otherwise(3)
+        dot = F.instr(v, ".")
+        sign = F.when(v.startswith("-") | v.startswith("+"), 1).otherwise(0)
+        numeric = kind.isin(1, 2)
         exprs += [
-            F.count(v).alias(f"n{i}"),
-            F.count_if(v.rlike(INTEGER_TEXT)).alias(f"i{i}"),
-            F.count_if(v.rlike(DECIMAL_TEXT)).alias(f"d{i}"),
-            F.max(frac).alias(f"s{i}"),
-            F.max(whole).alias(f"w{i}"),
+            F.max(kind).alias(f"k{i}"),
+            F.max(F.when(numeric & (dot > 0), F.length(v) - dot).otherwise(0)).alias(f"s{i}"),
+            F.max(F.when(numeric, F.when(dot > 0, dot - 1).otherwise(F.length(v)) - sign)).alias(f"w{i}"),
         ]
     row = text.agg(*exprs).first()
     types = {}
     for i, c in enumerate(text.columns):
-        n, ints, decs = row[f"n{i}"], row[f"i{i}"], row[f"d{i}"]
-        if n and ints == n:
+        kind = row[f"k{i}"] or 0
+        if kind == 1:
             types[c] = "bigint"
-        elif n and decs == n:
+        elif kind == 2:
             scale = row[f"s{i}"] or 0
             precision = max((row[f"w{i}"] or 0) + scale, 1)
             types[c] = f"decimal({precision},{scale})" if precision <= MAX_PRECISION else "double"
