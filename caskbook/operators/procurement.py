@@ -83,6 +83,37 @@ def receiving_lead_time(purchases: DataFrame) -> DataFrame:
     )
 
 
+def store_sales_summary(retail_sales: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Sales against purchases per store and classification (1 spirits, 2 wine).
+
+    Each side is summed per (Store, Classification) before a null-safe full outer join, so a
+    store that only bought or only sold in a class still gets a row.
+    """
+    sold = retail_sales.groupBy("Store", "Classification").agg(
+        F.count("*").alias("n_sales_lines"),
+        F.sum("SalesQuantity").alias("SalesQuantity"),
+        F.sum("SalesDollars").alias("SalesDollars"),
+    )
+    bought = purchases.groupBy(F.col("Store").alias("p_store"), F.col("Classification").alias("p_class")).agg(
+        F.sum("Quantity").alias("PurchaseQuantity"), F.sum("Dollars").alias("PurchaseDollars")
+    )
+    on = F.col("Store").eqNullSafe(F.col("p_store")) & F.col("Classification").eqNullSafe(F.col("p_class"))
+    both = sold.join(bought, on, "full_outer")
+    sales = F.coalesce(F.col("SalesDollars"), F.lit(0)).cast("decimal(25,2)")
+    cost = F.coalesce(F.col("PurchaseDollars"), F.lit(0)).cast("decimal(25,2)")
+    return both.select(
+        F.coalesce("Store", "p_store").alias("Store"),
+        F.coalesce("Classification", "p_class").alias("Classification"),
+        F.coalesce(F.col("n_sales_lines"), F.lit(0)).alias("n_sales_lines"),
+        F.coalesce(F.col("SalesQuantity"), F.lit(0)).cast("bigint").alias("SalesQuantity"),
+        sales.cast("double").alias("SalesDollars"),
+        F.coalesce(F.col("PurchaseQuantity"), F.lit(0)).cast("bigint").alias("PurchaseQuantity"),
+        cost.cast("double").alias("PurchaseDollars"),
+        (sales - cost).cast("double").alias("GrossProfit"),
+        (signed_ratio(sales - cost, sales) * 100).alias("ProfitMargin"),
+    )
+
+
 PURCHASE_COST_CHANGES_SQL = """
 WITH priced AS (
     SELECT VendorNumber, Brand, PODate, CAST(PurchasePrice AS DOUBLE) AS cost, Dollars
@@ -122,3 +153,24 @@ SELECT VendorNumber, COUNT(*) AS n_orders, AVG(ReceivingDate - PODate) AS avg_le
        MIN(ReceivingDate - PODate) AS min_lead_days, MAX(ReceivingDate - PODate) AS max_lead_days
 FROM orders GROUP BY VendorNumber
 """
+
+STORE_SALES_SUMMARY_SQL = """
+WITH sold AS (
+    SELECT Store, Classification, COUNT(*) AS n, SUM(SalesQuantity) AS q, SUM(SalesDollars) AS d
+    FROM retail_sales GROUP BY Store, Classification
+), bought AS (
+    SELECT Store, Classification, SUM(Quantity) AS q, SUM(Dollars) AS d FROM purchases GROUP BY Store, Classification
+), both_sides AS (
+    SELECT COALESCE(s.Store, b.Store) AS Store, COALESCE(s.Classification, b.Classification) AS Classification,
+           COALESCE(s.n, 0) AS n_sales_lines, CAST(COALESCE(s.q, 0) AS BIGINT) AS SalesQuantity,
+           CAST(COALESCE(s.d, 0) AS DECIMAL(25,2)) AS sd, CAST(COALESCE(b.q, 0) AS BIGINT) AS PurchaseQuantity,
+           CAST(COALESCE(b.d, 0) AS DECIMAL(25,2)) AS pd
+    FROM sold s FULL OUTER JOIN bought b
+      ON s.Store IS NOT DISTINCT FROM b.Store AND s.Classification IS NOT DISTINCT FROM b.Classification
+)
+SELECT Store, Classification, n_sales_lines, SalesQuantity, CAST(sd AS DOUBLE) AS SalesDollars, PurchaseQuantity,
+       CAST(pd AS DOUBLE) AS PurchaseDollars, CAST(sd - pd AS DOUBLE) AS GrossProfit,
+       CASE WHEN sd = 0 THEN CASE WHEN sd - pd > 0 THEN 'Infinity'::DOUBLE WHEN sd - pd < 0 THEN '-Infinity'::DOUBLE END
+            ELSE CAST(sd - pd AS DOUBLE) / CAST(sd AS DOUBLE) * 100 END AS ProfitMargin
+FROM both_sides
+"""

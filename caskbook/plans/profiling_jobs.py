@@ -109,3 +109,9 @@ def vendor_payment_terms(spark: SparkSession, folder: str) -> DataFrame:
 def receiving_lead_time(spark: SparkSession, folder: str) -> DataFrame:
     """Days from order to receipt per vendor, one count per purchase order."""
     return PR.receiving_lead_time(load_raw_tables(spark, folder).purchases)
+
+
+def store_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, purchases, gross profit and margin per store and classification."""
+    t = load_raw_tables(spark, folder)
+    return PR.store_sales_summary(t.retail_sales, t.purchases)

@@ -36,6 +36,7 @@ CASES = [
     (J.purchase_cost_changes, PR.PURCHASE_COST_CHANGES_SQL),
     (J.vendor_payment_terms, PR.VENDOR_PAYMENT_TERMS_SQL),
     (J.receiving_lead_time, PR.RECEIVING_LEAD_TIME_SQL),
+    (J.store_sales_summary, PR.STORE_SALES_SUMMARY_SQL),
 ]
 
 
