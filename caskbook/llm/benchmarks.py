@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskbook.llm.cluster import ship_code, stored
+from caskbook.llm.cluster import packed, ship_code, stored, unpacked
 from caskbook.llm.words import hash_words, mix, pieces, shingle_runs, shingle_sets
 from caskbook.sources.tables import read_table
 
@@ -125,6 +125,12 @@ def with_benchmark_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     return matched
 
 
+def without_benchmark_items(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents that contain no benchmark item, with all their columns."""
+    matched = with_benchmark_items(packed(documents), items)
+    return unpacked(matched.where(F.size("benchmark_items") == 0), documents.columns)
+
+
 def document_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents of the table ``documents`` that contain items of ``benchmark``: one row per pair."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")

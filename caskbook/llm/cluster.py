@@ -56,3 +56,14 @@ def stored(df: DataFrame) -> DataFrame:
 def small_side(df: DataFrame) -> DataFrame:
     """Mark a stored narrow table for broadcast if its row count allows it."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def packed(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one, ``others``, whatever their names."""
+    rest = [F.col(f"`{name}`") for name in documents.columns if name not in ("doc_id", "text")]
+    return documents.select("doc_id", "text", F.struct(*rest, F.lit(True).alias("_")).alias("others"))
+
+
+def unpacked(documents: DataFrame, columns: list[str]) -> DataFrame:
+    """The named columns of a table that ``packed`` has made."""
+    return documents.select(*(F.col(c) if c in ("doc_id", "text") else F.col(f"others.`{c}`").alias(c) for c in columns))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskbook.llm.cluster import ship_code
+from caskbook.llm.cluster import packed, ship_code, unpacked
 from caskbook.llm.words import pieces
 from caskbook.sources.tables import read_table
 
@@ -153,6 +153,17 @@ def predict_languages(documents: DataFrame, held_out: Column) -> DataFrame:
     )
 
 
+def in_known_languages(documents: DataFrame) -> DataFrame:
+    """The documents whose text is in some language, with all their columns.
+
+    Profiles are learned from ``lang``, and a missing ``lang`` is filled in.
+    """
+    profiles = language_profiles(documents)
+    found = packed(documents).withColumn("found", identified(F.col("text"), profiles)).where(F.col("found.lang") != UNKNOWN)
+    lang = F.coalesce("others.lang", "found.lang")
+    return unpacked(found.withColumn("others", F.col("others").withField("lang", lang)), documents.columns)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every row of ``documents``; a third of the rows, by id, teaches nothing."""
     third = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))

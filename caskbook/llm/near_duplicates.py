@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskbook.llm.cluster import ship_code, small_side, stored
+from caskbook.llm.cluster import packed, ship_code, small_side, stored, unpacked
 from caskbook.llm.components import components
 from caskbook.llm.words import mix, pieces, shingle_sets
 from caskbook.sources.tables import read_table
@@ -201,27 +201,25 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One row of every group of near duplicates, with all columns.
 
-    The row with the group's smallest ``doc_id`` stays; of repeated rows with that id, one.
+    The row with the group's smallest ``doc_id`` stays; of several rows with that id, one.  Texts
+    without a word are no duplicates of each other.
     """
-    groups = stored(near_duplicate_groups(documents))
-    keys = groups.where("n_shingles > 0").groupBy("doc_id", "text_key").agg(F.count("*").alias("copies"), F.first("kept").alias("kept"))
-    # Of rows with one id and like texts that differ in more than the id, the smallest key stays.
-    chosen = (
-        groups.where("kept and n_shingles > 0").groupBy("component_id").agg(F.min("text_key").alias("text_key"), F.count("*").alias("rows"))
-    )
-    several = chosen.where("rows > 1").select(F.col("component_id").alias("id"), F.col("text_key").alias("key"))
-    leave = keys.where("not kept").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).unionByName(
-        groups.where("kept and n_shingles > 0")
-        .join(several.select("id"), F.col("component_id").eqNullSafe(F.col("id")))
-        .select("id", F.col("text_key").alias("key"))
-    )
-    leave, several = small_side(stored(leave.distinct())), stored(several)
-    same = lambda keys: documents.doc_id.cast("long").eqNullSafe(keys.id) & (F.xxhash64(documents.text) == keys.key)
-    alone = documents.join(leave, same(leave), "left_anti")
-    if several.isEmpty():
-        return alone
-    one_of_each = documents.join(small_side(several), same(several)).dropDuplicates(["id", "key"]).select(documents["*"])
-    return alone.unionByName(one_of_each)
+    columns = documents.columns
+    documents = packed(documents)
+    groups = stored(near_duplicate_groups(documents).where("n_shingles > 0"))
+    first = groups.where("kept").groupBy("component_id").agg(F.min("text_key").alias("first_key"), F.count("*").alias("rows"))
+    several = stored(first.where("rows > 1").select(F.col("component_id").alias("group_id"), F.col("first_key").alias("group_key")))
+    gone = groups.where("not kept").select(F.col("doc_id").alias("group_id"), F.col("text_key").alias("group_key"))
+    if not several.isEmpty():
+        repeated = groups.where("kept").join(several.select("group_id"), F.col("component_id").eqNullSafe(F.col("group_id")))
+        gone = gone.unionByName(repeated.select("group_id", F.col("text_key").alias("group_key")))
+    gone = small_side(stored(gone.distinct()))
+    same = lambda keys: documents.doc_id.cast("long").eqNullSafe(keys.group_id) & (F.xxhash64(documents.text) == keys.group_key)
+    alone = documents.join(gone, same(gone), "left_anti")
+    if not several.isEmpty():
+        one_of_each = documents.join(small_side(several), same(several)).dropDuplicates(["group_id", "group_key"])
+        alone = alone.unionByName(one_of_each.select("doc_id", "text", "others"))
+    return unpacked(alone, columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

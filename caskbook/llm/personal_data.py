@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskbook.llm.cluster import small_side, stored
+from caskbook.llm.cluster import packed, small_side, stored, unpacked
 from caskbook.sources.tables import read_table
 
 GENERALISED_FROM = 0.6
@@ -178,7 +178,7 @@ def sanitised(documents: DataFrame) -> DataFrame:
     mark.  A null text stays null.
     """
     columns = documents.columns
-    found = with_personal_data(documents)
+    found = with_personal_data(packed(documents))
     values = F.transform("values", lambda v: F.struct(v["start"].alias("start"), v["end"].alias("end"), v["kind"].alias("kind")))
     spans = found.withColumn("_spans", F.array_sort(F.concat(values, "terms")))
 
@@ -192,7 +192,7 @@ def sanitised(documents: DataFrame) -> DataFrame:
     state = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
     rest = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring("text", s["at"] + 1, F.length("text")))
     text = F.when(F.size("_spans") > 0, F.aggregate("_spans", state, cut, rest)).otherwise(F.col("text"))
-    return spans.withColumn("text", text).select(*columns)
+    return unpacked(spans.withColumn("text", text), columns)
 
 
 def personal_data_report(documents: DataFrame) -> DataFrame:

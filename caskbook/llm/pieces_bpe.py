@@ -244,6 +244,20 @@ def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
     return documents.select("doc_id", round_trip(F.col("text"), model).alias("coded")).select("doc_id", "coded.*")
 
 
+def tokenised(documents: DataFrame, model: bytes) -> DataFrame:
+    """``doc_id``, the text's ``ids`` and ``decoded_sha256``, the digest of the text they decode to."""
+    ship_code(documents.sparkSession)
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = codec(model)
+        for texts in batches:
+            ids = [own.encode(t.as_py() or "") for t in texts]
+            digests = [sha256(own.decode_bytes(i)).hexdigest() for i in ids]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(digests, pa.string())], names=["ids", "decoded_sha256"])
+
+    return documents.select("doc_id", F.arrow_udf(encode, "ids array<int>, decoded_sha256 string")("text").alias("coded")).select("doc_id", "coded.*")
+
+
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode the whole table ``documents``."""
     return encode_documents(read_table(spark, folder, "documents"), read_model(tokenizer_dir or os.environ["TOKENIZER_DIR"]))
