@@ -49,7 +49,7 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _located(text: Column, pattern: str, found: Column) -> Column:
+def located(text: Column, pattern: str, found: Column) -> Column:
     """Start, end and value of each match, from the lengths of the matches and of what lies between."""
     none = F.expr(f"cast(array() as array<{_SPAN}>)")
     gaps = F.split(text, pattern, -1)
@@ -81,7 +81,7 @@ def with_values(documents: DataFrame) -> DataFrame:
             for kind, pattern in patterns.items()
         }
     )
-    located = found.withColumns({f"_{kind}": _located(text, pattern, F.col(f"_{kind}")) for kind, pattern in patterns.items()})
+    spans = found.withColumns({f"_{kind}": located(text, pattern, F.col(f"_{kind}")) for kind, pattern in patterns.items()})
     named = [
         F.transform(
             F.filter(f"_{kind}", lambda s: _valid(kind, s["value"])),
@@ -91,7 +91,7 @@ def with_values(documents: DataFrame) -> DataFrame:
         )
         for rank, kind in enumerate(KINDS)
     ]
-    return located.withColumn("values", F.array_sort(F.concat(*named))).drop(*(f"_{kind}" for kind in KINDS))
+    return spans.withColumn("values", F.array_sort(F.concat(*named))).drop(*(f"_{kind}" for kind in KINDS))
 
 
 def _terms_near(documents: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def _terms_near(documents: DataFrame) -> DataFrame:
         value.select(*columns, F.col("v.end").alias("at"), behind.alias("side"))
     )
     found = sides.withColumn("found", F.regexp_extract_all("side", F.lit(WORD), F.lit(0)))
-    words = found.withColumn("words", _located(F.col("side"), WORD, F.col("found"))).drop("side", "found")
+    words = found.withColumn("words", located(F.col("side"), WORD, F.col("found"))).drop("side", "found")
     return words.withColumn("w", F.explode("words")).select(
         "doc_id",
         "text_key",
