@@ -25,6 +25,7 @@ UNKNOWN = "und"
 _LETTERS = 64
 _RUNS = _LETTERS**3
 _PART = 1 << 20
+_CELLS = 1 << 21
 _tables: dict[str, np.ndarray] = {}
 
 
@@ -77,7 +78,7 @@ def _texts(column: pa.Array) -> list[str]:
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
-    for batch in pieces(batches):
+    for batch in pieces(batches, size=1 << 20):
         langs = batch.column("lang").to_pylist()
         runs, owner = letter_runs(_texts(batch.column("text")))
         names = sorted(set(langs))
@@ -126,13 +127,19 @@ def identified(text: Column, profiles: dict[str, np.ndarray]) -> Column:
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
             langs, scores = [], []
-            for piece in pieces(iter([pa.RecordBatch.from_arrays([column], names=["text"])]), size=2 << 20):
+            for piece in pieces(iter([pa.RecordBatch.from_arrays([column], names=["text"])]), size=1 << 20):
                 runs, owner = letter_runs(_texts(piece.column("text")))
                 present = np.flatnonzero(np.bincount(runs, minlength=1))
                 place = np.zeros(_RUNS, dtype=np.int64)
                 place[present] = np.arange(len(present))
-                counts = np.bincount(owner * len(present) + place[runs], minlength=piece.num_rows * len(present))
-                vectors = counts.reshape(piece.num_rows, len(present)).astype(np.float32) @ run_vectors(present)
+                known_runs = run_vectors(present)
+                vectors = np.zeros((piece.num_rows, DIMENSIONS), dtype=np.float32)
+                step = max(1, _CELLS // max(1, len(present)))
+                for start in range(0, piece.num_rows, step):
+                    own = slice(*np.searchsorted(owner, [start, start + step]))
+                    rows = min(step, piece.num_rows - start)
+                    counts = np.bincount((owner[own] - start) * len(present) + place[runs[own]], minlength=rows * len(present))
+                    vectors[start : start + rows] = counts.reshape(rows, len(present)).astype(np.float32) @ known_runs
                 length = np.linalg.norm(vectors, axis=1)
                 lettered = (np.bincount(owner, minlength=piece.num_rows) > 0) & (length > 0) & bool(names)
                 cosine = vectors @ known.T / np.where(length > 0, length, 1)[:, None] if names else np.zeros((piece.num_rows, 1))

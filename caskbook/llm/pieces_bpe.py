@@ -25,8 +25,8 @@ from caskbook.llm.cluster import ship_code
 from caskbook.sources.tables import read_table
 
 SPACE = "▁"
-KEPT_WORDS = 600_000
-KEPT_PAIRS = 1_000_000
+KEPT_WORDS = 150_000
+KEPT_PAIRS = 400_000
 
 # A line feed belongs to no piece, so a text can be cut there too.
 _SEGMENTS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n[^{SPACE}\n]*")
