@@ -193,31 +193,30 @@ def box_values(summary: DataFrame, export: DataFrame) -> DataFrame:
     return per_column.unionByName(unit).where(finite("value"))
 
 
-MOMENT_SCHEMA = "col_a string, col_b string, n bigint, mean_a double, mean_b double, m2a double, m2b double, cab double"
+MOMENT_SCHEMA = "col_a string, col_b string, n bigint, mean_a double, mean_b double, m2a double, m2b double, cab double, low_a double, high_a double, low_b double, high_b double"
 
 
 def _pair_moments(columns: list[str]):
-    """Per-partition moments of every column pair over rows finite in both (two-pass, NumPy)."""
+    """Moments and extremes of every column pair over rows finite in both, for each Arrow batch."""
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
 
     def moments(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        x = pd.concat(frames, ignore_index=True).to_numpy(dtype=float, na_value=np.nan)
-        ok = np.isfinite(x)
-        rows = []
-        for i, j in pairs:
-            mask = ok[:, i] & ok[:, j]
-            n = int(mask.sum())
-            if n == 0:
-                continue
-            a, b = x[mask, i], x[mask, j]
-            ma, mb = a.mean(), b.mean()
-            da, db = a - ma, b - mb
-            rows.append((columns[i], columns[j], n, ma, mb, float(da @ da), float(db @ db), float(da @ db)))
-        if rows:
-            yield pd.DataFrame(rows, columns=["col_a", "col_b", "n", "mean_a", "mean_b", "m2a", "m2b", "cab"])
+        for frame in batches:
+            x = frame.to_numpy(dtype=float, na_value=np.nan)
+            ok = np.isfinite(x)
+            rows = []
+            for i, j in pairs:
+                mask = ok[:, i] & ok[:, j]
+                n = int(mask.sum())
+                if n == 0:
+                    continue
+                a, b = x[mask, i], x[mask, j]
+                ma, mb = a.mean(), b.mean()
+                da, db = a - ma, b - mb
+                moments_of_pair = (n, ma, mb, float(da @ da), float(db @ db), float(da @ db))
+                rows.append((columns[i], columns[j], *moments_of_pair, a.min(), a.max(), b.min(), b.max()))
+            if rows:
+                yield pd.DataFrame(rows, columns=[field.split()[0] for field in MOMENT_SCHEMA.split(", ")])
 
     return moments
 
@@ -225,8 +224,8 @@ def _pair_moments(columns: list[str]):
 def correlation_matrix(filtered: DataFrame, columns: list[str] = NUMERIC_SUMMARY_COLUMNS) -> DataFrame:
     """Pearson correlation for every ordered pair of columns, over rows finite in both.
 
-    Each partition computes the pairs' counts, means and centred sums of squares and products
-    in one vectorised pass; partitions are then merged with Chan's parallel formulas in Spark
+    Each Arrow batch gives the pairs' counts, means and centred sums of squares and products
+    in one vectorised pass; batches are then merged with Chan's parallel formulas in Spark
     aggregations, so the result is numerically stable and does not depend on partitioning.
     Null with fewer than two such rows or a constant column; clipped to [-1, 1].
     """
@@ -244,10 +243,12 @@ def correlation_matrix(filtered: DataFrame, columns: list[str] = NUMERIC_SUMMARY
         F.sum(F.col("m2a") + n * da * da).alias("m2a_all"),
         F.sum(F.col("m2b") + n * db * db).alias("m2b_all"),
         F.sum(F.col("cab") + n * da * db).alias("cab_all"),
+        # Rounding can leave a constant column a tiny sum of squares; its extremes are exact.
+        ((F.max("high_a") > F.min("low_a")) & (F.max("high_b") > F.min("low_b"))).alias("vary"),
     )
-    ok = (F.col("n_all") >= 2) & (F.col("m2a_all") > 0) & (F.col("m2b_all") > 0)
-    r = F.when(ok, F.col("cab_all") / F.sqrt(F.col("m2a_all") * F.col("m2b_all")))
-    corr = merged.select(*keys, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("corr"))
+    ok = (F.col("n_all") >= 2) & F.col("vary") & (F.col("m2a_all") > 0) & (F.col("m2b_all") > 0)
+    r = F.col("cab_all") / F.sqrt(F.col("m2a_all") * F.col("m2b_all"))
+    corr = merged.select(*keys, F.when(ok, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("corr"))
     mirrored = corr.where(F.col("col_a") != F.col("col_b")).select(
         F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr"
     )

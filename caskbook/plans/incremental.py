@@ -24,6 +24,7 @@ batch a no-op.  State tables are bounded by the price list, not by the sales vol
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import time
 import uuid
 from functools import reduce
@@ -69,12 +70,12 @@ def batch_days(tables: RawTables) -> dict[str, Column]:
     }
 
 
-def all_batch_days(tables: RawTables) -> list[dt.date]:
-    """Every batch day present in the fed tables, in order (a few hundred dates per year)."""
+def batch_sizes(tables: RawTables) -> dict[dt.date, int]:
+    """The rows of every batch day in the fed tables (a few hundred dates per year)."""
     days = batch_days(tables)
     frames = [getattr(tables, name).select(expr.alias("day")) for name, expr in days.items()]
-    union = reduce(DataFrame.unionByName, frames).distinct()
-    return sorted(r.day for r in union.collect())
+    counted = reduce(DataFrame.unionByName, frames).groupBy("day").count()
+    return {r["day"]: r["count"] for r in counted.collect()}
 
 
 class SummaryRefresher:
@@ -84,7 +85,9 @@ class SummaryRefresher:
         self.spark = spark
         self.tables = load_raw_tables(spark, source_dir)
         self.name = name
-        self.root = f"{(store_dir or default_store_dir(spark)).rstrip('/')}/{name}_state"
+        # Each source has a state of its own.
+        source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+        self.root = f"{(store_dir or default_store_dir(spark)).rstrip('/')}/{name}_state/{source}"
 
     # --- committed state -------------------------------------------------------------------
 
@@ -96,9 +99,13 @@ class SummaryRefresher:
                 return None
             raise
 
-    def applied_days(self) -> set[dt.date]:
+    def applied_sizes(self) -> dict[dt.date, int]:
+        """The rows that each applied batch had."""
         applied = self._applied()
-        return set() if applied is None else {r.day for r in applied.select("day").distinct().collect()}
+        if applied is None:
+            return {}
+        latest = applied.groupBy("day").agg(F.max_by("rows", "committed_at").alias("rows"))
+        return {r["day"]: r["rows"] for r in latest.collect()}
 
     def current_version(self) -> str | None:
         applied = self._applied()
@@ -131,11 +138,20 @@ class SummaryRefresher:
         return old.unionByName(new).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
     def refresh(self, days: list[dt.date]) -> str | None:
-        """Apply the batches of ``days`` not applied yet as one refresh; returns the new version."""
-        pending = sorted(set(days) - self.applied_days())
+        """Apply the batches of ``days`` not applied yet as one refresh; returns the new version.
+
+        If an applied batch has other rows than it had then (lines came late, or without a date),
+        all applied batches are read anew together with ``days``.
+        """
+        return self._refresh(days, batch_sizes(self.tables))
+
+    def _refresh(self, days: list[dt.date], sizes: dict[dt.date, int]) -> str | None:
+        applied = self.applied_sizes()
+        changed = any(sizes.get(day, 0) != rows for day, rows in applied.items())
+        pending = sorted({*days, *applied} if changed else set(days) - set(applied))
         if not pending:
             return self.current_version()
-        version = self.current_version()
+        version = None if changed else self.current_version()
         b_purchase, b_sales, b_freight = self._batch(pending)
         purchase = self._merge(
             self._state(version, "purchase_groups", b_purchase.limit(0)), b_purchase, S.PURCHASE_GROUP_KEYS, PURCHASE_SUMS
@@ -168,7 +184,7 @@ class SummaryRefresher:
 
         stamp = time.time_ns()
         marker = self.spark.createDataFrame(
-            [(d, new_version, stamp) for d in pending], "day date, version string, committed_at bigint"
+            [(d, sizes.get(d, 0), new_version, stamp) for d in pending], "day date, rows bigint, version string, committed_at bigint"
         )
         marker.write.mode("errorifexists").parquet(f"{self.root}/applied/{new_version}")
         point_table(self.spark, self.name, summary_path)
@@ -182,8 +198,12 @@ class SummaryRefresher:
     # --- running the feed ------------------------------------------------------------------
 
     def pending_days(self) -> list[dt.date]:
-        done = self.applied_days()
-        return [d for d in all_batch_days(self.tables) if d not in done]
+        """Days with a batch that is new or has changed since it was applied, in order."""
+        return self._pending(batch_sizes(self.tables))
+
+    def _pending(self, sizes: dict[dt.date, int]) -> list[dt.date]:
+        applied = self.applied_sizes()
+        return sorted(day for day in {*sizes, *applied} if sizes.get(day, 0) != applied.get(day))
 
     def catch_up(self, daily_tail: int | None = None) -> DataFrame:
         """Apply every pending day.
@@ -191,12 +211,13 @@ class SummaryRefresher:
         With ``daily_tail`` set, all but the last ``daily_tail`` pending days are applied as one
         backfill refresh and the rest one day per refresh; otherwise every day is its own refresh.
         """
-        pending = self.pending_days()
+        sizes = batch_sizes(self.tables)
+        pending = self._pending(sizes)
         if daily_tail is not None and len(pending) > daily_tail:
             head, pending = pending[: len(pending) - daily_tail], pending[len(pending) - daily_tail :]
-            self.refresh(head)
+            self._refresh(head, sizes)
         for day in pending:
-            self.refresh([day])
+            self._refresh([day], sizes)
         return self.stored_summary()
 
     def stored_summary(self) -> DataFrame:

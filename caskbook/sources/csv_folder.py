@@ -26,19 +26,14 @@ MAX_PRECISION = 38
 
 
 def csv_files(spark: SparkSession, landing_dir: str) -> list[tuple[str, str]]:
-    """(table name, path) of each file directly in ``landing_dir`` whose name ends in .csv."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", False)
-        .load(landing_dir)
-        .select("path")
-    )
-    out = []
-    for (path,) in listing.collect():
-        name = path.rstrip("/").rsplit("/", 1)[-1][: -len(".csv")]
-        out.append((name, path))
-    return sorted(out)
+    """(table name, path) of each entry directly in ``landing_dir`` whose name ends in .csv.
+
+    An entry is a file, or a folder of part files as Spark writes them.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(landing_dir)
+    entries = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    paths = [(entry.getPath().getName(), entry.getPath().toString()) for entry in entries]
+    return sorted((name[: -len(".csv")], path) for name, path in paths if name.endswith(".csv"))
 
 
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -84,7 +79,7 @@ def infer_types(text: DataFrame) -> tuple[dict[str, str], int]:
         elif kind == 2:
             scale = row[f"s{i}"] or 0
             precision = max((row[f"w{i}"] or 0) + scale, 1)
-            types[c] = f"decimal({precision},{scale})" if precision <= MAX_PRECISION else "double"
+            types[c] = f"decimal({precision},{scale})" if precision <= MAX_PRECISION else "string"
         else:
             types[c] = "string"
     return types, row["rows"]
@@ -95,11 +90,20 @@ def typed_table(text: DataFrame) -> tuple[DataFrame, int]:
     return text.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in types.items()]), rows
 
 
-def ingest_csv_folder(spark: SparkSession, landing_dir: str, store_dir: str, multi_line: bool = False) -> DataFrame:
-    """Store each CSV file of ``landing_dir`` as a table; one row per file with its shape."""
+def spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value of the file holds a line break: some line then has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def ingest_csv_folder(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
+    """Store each CSV file of ``landing_dir`` as a table; one row per file with its shape.
+
+    Files are read in splits, except for those with line breaks inside quotes, read one per task.
+    """
     shapes = []
     for name, path in csv_files(spark, landing_dir):
-        typed, rows = typed_table(read_csv_text(spark, path, multi_line))
+        typed, rows = typed_table(read_csv_text(spark, path, spans_lines(spark, path)))
         stored = replace_table(typed, name, store_dir)
         shapes.append((name, rows, len(stored.columns)))
     return spark.createDataFrame(shapes, "table_name string, n_rows bigint, n_cols int")

@@ -6,10 +6,9 @@ sales day ends.  The rule uses only the line's own columns, so the totals do not
 how the feed is cut into micro-batches.  Lines without a day, or arriving later, go to a side
 output with the reason.
 
-Totals are a stateful streaming aggregation per (VendorNo, sales day) in update mode.  A
-watermark on the sales day, with the lateness bound plus some slack, lets Spark drop the state
-of days that can no longer change, so state stays bounded however long the stream runs.  The
-slack must exceed how far the feed's arrival order can stray from LoadedAt order.
+Totals are a stateful streaming aggregation per (VendorNo, sales day) in update mode.  State is one
+row per vendor and day, as small as the result.  There is no watermark: a single line with a day
+far ahead would make it drop every line after it.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from caskbook.functions.columns import money_sum, sales_day
 from caskbook.streaming.updates import batch_writer, current_rows, state_partitions
 
 LATE_DAYS = 7
-ORDER_SLACK_DAYS = 7
 TOTAL_KEYS = ["VendorNo", "ds"]
 TOTAL_VALUES = ["SalesDollars", "SalesQuantity", "n_lines"]
 SIDE_COLUMNS = ["InventoryId", "VendorNo", "Brand", "SalesDate", "SalesQuantity", "SalesDollars", "LoadedAt"]
@@ -44,18 +42,13 @@ def tag_lines(lines: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     return with_day.withColumn("reason", reason)
 
 
-def daily_totals(tagged: DataFrame, watermark_days: int = LATE_DAYS + 1 + ORDER_SLACK_DAYS) -> DataFrame:
+def daily_totals(tagged: DataFrame) -> DataFrame:
     """Streaming (or batch) totals per vendor and day over the counted lines."""
-    counted = tagged.where(F.col("reason").isNull()).withColumn(
-        "day_start", F.timestamp_seconds(F.unix_date("ds").cast("bigint") * 86400)
-    )
-    if counted.isStreaming:
-        counted = counted.withWatermark("day_start", f"{watermark_days} days")
-    return counted.groupBy("VendorNo", "day_start", "ds").agg(
+    return tagged.where(F.col("reason").isNull()).groupBy("VendorNo", "ds").agg(
         money_sum("SalesDollars").alias("SalesDollars"),
         F.sum("SalesQuantity").alias("SalesQuantity"),
         F.count("*").alias("n_lines"),
-    ).drop("day_start")
+    )
 
 
 def diverted_lines(tagged: DataFrame) -> DataFrame:

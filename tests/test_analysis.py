@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caskbook.functions.columns import money_label, round_half_even_2
 from caskbook.operators import analysis as A
 from caskbook.plans import analysis_jobs as J
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 CASES = [
     ("brand_performance", A.BRAND_PERFORMANCE_SQL),

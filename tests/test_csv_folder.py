@@ -32,3 +32,12 @@ def test_ingest_infers_types_maps_na_tokens_and_replaces(spark, tmp_path):
     again = {r.table_name: r.n_rows for r in ingest_csv_folder(spark, str(landing), store).collect()}
     assert again == {"prices": 1} and spark.table("prices").count() == 1
     assert len(os.listdir(tmp_path / "store" / "prices")) == 2
+
+
+def test_line_breaks_inside_quotes_stay_in_their_record(spark, tmp_path):
+    # Made-up file: three records, one with a quoted line break.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "notes.csv").write_text('id,note\n1,"a\nb"\n2,c\n3,d\n')
+    (row,) = ingest_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "store")).collect()
+    assert (row.n_rows, row.n_cols) == (3, 2)
+    assert spark.table("notes").schema["id"].dataType.simpleString() == "bigint"

@@ -10,7 +10,7 @@ from caskbook.operators import profiling as P
 from caskbook.operators import quality as Q
 from caskbook.plans import forecast_input_jobs as FJ
 from caskbook.plans import profiling_jobs as J
-from conftest import RAW, assert_same_rows
+from comparing import RAW, assert_same_rows
 
 CASES = [
     (J.table_row_counts, P.TABLE_ROW_COUNTS_SQL),

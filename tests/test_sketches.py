@@ -5,7 +5,7 @@ import pandas as pd
 
 from caskbook.operators import sketches as SK
 from caskbook.plans import sketch_jobs as J
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 
 def _sales(folder):

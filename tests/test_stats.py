@@ -12,7 +12,7 @@ from caskbook.operators import stats as ST
 from caskbook.operators.summary import NUMERIC_SUMMARY_COLUMNS
 from caskbook.plans import stats_jobs as J
 from caskbook.plans.summary_jobs import filtered_frame, summary_frame
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 
 def test_describe_matches_sql(spark, sf01, odd):
@@ -135,9 +135,16 @@ def test_reports_run_on_real_segments(spark, sf01):
 
 @pytest.mark.parametrize("name", ["numeric_histograms", "kde_curves", "correlation_matrix", "box_stats"])
 def test_distribution_reports_match_sql(spark, sf01, odd, name):
-    from conftest import assert_same_rows as same
+    from comparing import assert_same_rows as same
 
     sql = {"numeric_histograms": ST.NUMERIC_HISTOGRAMS_SQL, "kde_curves": ST.KDE_CURVES_SQL,
            "correlation_matrix": ST.CORRELATION_MATRIX_SQL, "box_stats": A.BOX_STATS_SQL}[name]
     for folder in (sf01, odd):
         same(getattr(J, name)(spark, folder), sql, folder)
+
+
+def test_constant_columns_have_no_correlation(spark):
+    rows = spark.createDataFrame([(0.1, 1.0), (0.1, 2.0), (0.1, 4.0)], "a double, b double")
+    found = {(r.col_a, r.col_b): r["corr"] for r in ST.correlation_matrix(rows, ["a", "b"]).collect()}
+    assert found[("a", "a")] is None and found[("a", "b")] is None
+    assert abs(found[("b", "b")] - 1) < 1e-12

@@ -91,3 +91,18 @@ def test_compaction_keeps_current_rows(spark, tmp_path):
     sales_totals.start(stream_of_table(spark, feed_dir, 1), out, ckpt).awaitTermination()
     after = {(r.VendorNo, r.Brand): r.TotalSalesQuantity for r in sales_totals.current_totals(spark, out).collect()}
     assert after[(1, 10)] == 4 and after[(2, 20)] == 2 and len(after) == 5
+
+
+def test_a_day_far_ahead_does_not_cost_later_lines(spark, tmp_path):
+    # Made-up feed: five daily files of two lines, one of them dated 2042.
+    feed_dir, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    os.makedirs(feed_dir)
+    line = _lines().iloc[:1]
+    for day in range(5):
+        both = pd.concat([line, line], ignore_index=True)
+        both["SalesDate"] = [f"2024-03-0{day + 1}", "2042-01-01" if day == 1 else f"2024-03-0{day + 1}"]
+        both["LoadedAt"] = pd.Timestamp(f"2024-03-0{day + 1} 12:00", tz="UTC")
+        _write(feed_dir, both, f"{day}.parquet", 1_700_000_000 + day)
+    for q in daily_sales.start(stream_of_table(spark, feed_dir, 1), out, ckpt):
+        q.awaitTermination()
+    assert sum(r.n_lines for r in daily_sales.current_totals(spark, out).collect()) == 10

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from caskbook.operators import summary as S
 from caskbook.plans import summary_jobs as J
 from caskbook.sources.tables import RawTables
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 
 def test_summary_matches_sql(spark, sf01):
