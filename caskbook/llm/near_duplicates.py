@@ -10,9 +10,9 @@ similarity, and the number of agreements is concentrated around it.
 Coordinates are joined into bands.  Texts that share a band are candidates, and a candidate pair
 counts only if the full sets confirm it.  In each bucket all members are first compared with the
 one that shares most buckets, the centre of a group of copies.  Only members that this leaves in
-different groups are compared with each other, and of those only the ones whose distances to the
-centre allow a link: Jaccard distance is a metric, so nothing is lost and a large group never
-becomes all its pairs.
+different groups are compared with each other, and of those only the ones that can have a link at
+all: shingles that no other open text holds only add to the union, and Jaccard distance is a metric,
+so the distances to the centre must be close.  Neither test loses a link.
 """
 
 from __future__ import annotations
@@ -93,6 +93,22 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("node"), packed], names=["node", "shingles"])
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for owner, packed_set in zip(batch.column("owner").to_pylist(), batch.column("shingles")):
+            own = np.frombuffer(packed_set.as_buffer(), dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), owner)), pa.array(own)], names=["owner", "shingle"])
+
+
+def _lone_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many shingles of each of the nodes no other of them holds: ``node`` and ``alone``."""
+    asked = sets.join(nodes.select("node").distinct(), "node", "left_semi").select("node", "shingles", F.xxhash64("node").alias("owner"))
+    held = asked.select("owner", "shingles").mapInArrow(_single_shingles, "owner long, shingle long")
+    holders = held.groupBy("shingle").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
+    alone = holders.where("owner = last").groupBy("owner").agg(F.count("*").alias("alone"))
+    return asked.select("node", "owner").join(alone, "owner", "left").select("node", F.coalesce("alone", F.lit(0)).alias("alone"))
+
+
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         common = []
@@ -172,13 +188,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
     mixed = apart.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least <> most").select("band")
     open_rows = stored(apart.join(mixed, "band"))
+    open_rows = stored(open_rows.join(_lone_shingles(open_rows, sets), "node").withColumn("shared", F.col("n") - F.col("alone")))
     a, b = open_rows.alias("a"), open_rows.alias("b")
     reach = 1 - LINK_PERCENT / 100 + 1e-9
     rest = (
         a.join(b, F.col("a.band") == F.col("b.band"))
         .where("a.part < b.part and a.node <> a.centre and b.node <> b.centre")
         .where(F.abs(F.col("a.distance") - F.col("b.distance")) <= reach)
-        .where(100 * F.least("a.n", "b.n") >= LINK_PERCENT * F.greatest("a.n", "b.n"))
+        .where(100 * F.least("a.shared", "b.shared") >= LINK_PERCENT * (F.greatest("a.shared", "b.shared") + F.col("a.alone") + F.col("b.alone")))
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
         .distinct()
     )

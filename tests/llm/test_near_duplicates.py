@@ -10,16 +10,14 @@ def _set(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_groups_equal_those_of_all_pairs(spark):
-    rng = random.Random(3)
-    texts = [None, "", "  ", "one two", "ONE two", "one two"]
-    for _ in range(12):
-        base = [rng.choice("abcdefgh") + str(rng.randrange(300)) for _ in range(rng.choice([60, 150]))]
-        for changes in (0, 0, 1, 2, 3, 12):
-            words = list(base)
-            for _ in range(changes):
-                words[rng.randrange(len(words))] = "new" + str(rng.randrange(99))
-            texts.append(" ".join(words))
+def _changed(words, changes, rng):
+    words = list(words)
+    for _ in range(changes):
+        words[rng.randrange(len(words))] = "new" + str(rng.randrange(999))
+    return words
+
+
+def _assert_groups_of_all_pairs(spark, texts):
     sets = [_set(t) for t in texts]
     group = list(range(len(texts)))
     for i in range(len(texts)):
@@ -30,6 +28,28 @@ def test_groups_equal_those_of_all_pairs(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicate_groups(documents).collect()}
     assert found == {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
+    return group
+
+
+def test_groups_equal_those_of_all_pairs(spark):
+    rng = random.Random(3)
+    texts = [None, "", "  ", "one two", "ONE two", "one two"]
+    for _ in range(12):
+        base = [rng.choice("abcdefgh") + str(rng.randrange(300)) for _ in range(rng.choice([60, 150]))]
+        texts += [" ".join(_changed(base, changes, rng)) for changes in (0, 0, 1, 2, 3, 12)]
+    _assert_groups_of_all_pairs(spark, texts)
+
+
+def test_similar_groups_around_one_text_stay_apart_and_whole(spark):
+    rng = random.Random(5)
+    base = ["w" + str(i) for i in range(150)]
+    texts = [" ".join(base)]
+    for _ in range(12):
+        # Four changes are too many for a link with the base, but not too many for shared bands.
+        variant = _changed(base, 4, rng)
+        texts += [" ".join(variant), *(" ".join(_changed(variant, changes, rng)) for changes in (1, 1, 2))]
+    group = _assert_groups_of_all_pairs(spark, texts)
+    assert 5 < len(set(group)) < len(texts) - 20
 
 
 def test_one_row_of_each_group_stays_with_all_columns(spark):
