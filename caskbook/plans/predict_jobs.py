@@ -13,8 +13,16 @@ from caskbook.plans.summary_jobs import summary_frame
 from caskbook.sources.store import default_store_dir, new_version_path, replace_table
 
 
+TRAINING_PARTITIONS = 16
+
+
 def _split(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(M.split(summary_frame(spark, folder)))
+    """Training and test rows, always in the same partitions and order.
+
+    The tree models draw rows by their place in a partition, so reruns would differ otherwise.
+    """
+    rows = M.split(summary_frame(spark, folder))
+    return materialize(rows.repartition(TRAINING_PARTITIONS, *M.ROW_KEY).sortWithinPartitions(*rows.columns))
 
 
 def _predict(spark: SparkSession, folder: str, model: str) -> DataFrame:
