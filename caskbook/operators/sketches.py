@@ -46,19 +46,17 @@ def approx_distinct_counts(retail_sales: DataFrame) -> DataFrame:
             *[F.approx_count_distinct(c, DISTINCT_RSD).alias(name) for name, c in DISTINCT_COLUMNS.items()]
         )
     )
-    small = est.where(
-        F.least(*[F.col(n) for n in DISTINCT_COLUMNS]) < RECOUNT_BELOW
-    ).select("VendorNo")
+    small = est.where(F.least(*[F.col(n) for n in DISTINCT_COLUMNS]) < RECOUNT_BELOW)
     exact = (
-        retail_sales.join(small, "VendorNo", "left_semi")
+        retail_sales.select("VendorNo", *DISTINCT_COLUMNS.values()).join(small, "VendorNo")
         .groupBy("VendorNo")
-        .agg(*[F.count_distinct(c).alias(f"x_{name}") for name, c in DISTINCT_COLUMNS.items()])
+        .agg(*[F.count_distinct(F.when(F.col(name) < RECOUNT_BELOW, F.col(c))).alias(f"x_{name}") for name, c in DISTINCT_COLUMNS.items()])
     )
     joined = est.join(exact, "VendorNo", "left")
     return joined.select(
         "VendorNo",
         *[
-            F.when(F.col(f"x_{n}").isNotNull(), F.col(f"x_{n}")).otherwise(F.col(n)).cast("bigint").alias(n)
+            F.when((F.col(n) < RECOUNT_BELOW) & F.col(f"x_{n}").isNotNull(), F.col(f"x_{n}")).otherwise(F.col(n)).cast("bigint").alias(n)
             for n in DISTINCT_COLUMNS
         ],
     )
