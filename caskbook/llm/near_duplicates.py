@@ -17,8 +17,9 @@ so the distances to the centre must be close.  Neither test loses a link.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,12 @@ from caskbook.llm.words import mix, pieces, shingle_sets
 from caskbook.sources.tables import read_table
 
 BAND_ROWS = 7
-BANDS = 36
-"""A pair at similarity 0.85 shares none of 36 bands of 7 in one of a million cases."""
+MISSED = 1e-6
+"""A pair just similar enough for a link shares no band in at most so many cases."""
 
 LINK_PERCENT = 85
+REPEAT_PERCENT = 80
+"""Of texts that are linked from this similarity on, ``without_near_duplicates`` leaves one."""
 
 _UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -67,24 +70,34 @@ def band_keys(sketch: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def bands_needed(link_percent: int) -> int:
+    """How many bands find links from this similarity on: 36 for 85%, 59 for 80%."""
+    return ceil(log(MISSED) / log1p(-((link_percent / 100) ** BAND_ROWS)))
+
+
 _SKETCHED = "doc_id long, text_key long, n_shingles long, node binary, bands array<long>"
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches, size=2 << 20):
-        sets = list(shingle_sets(batch.column("text")))
-        full = [s for s in sets if len(s)]
-        keys = iter(band_keys(fast_similarity_sketch(full, BANDS * BAND_ROWS), BANDS, BAND_ROWS))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"),
-                batch.column("text_key"),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                pa.array([next(keys) if len(s) else [] for s in sets], pa.list_(pa.int64())),
-            ],
-            names=["doc_id", "text_key", "n_shingles", "node", "bands"],
-        )
+def _sketched(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that gives each text its node and the keys of so many bands."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, size=2 << 20):
+            sets = list(shingle_sets(batch.column("text")))
+            full = [s for s in sets if len(s)]
+            keys = iter(band_keys(fast_similarity_sketch(full, bands * BAND_ROWS), bands, BAND_ROWS))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"),
+                    batch.column("text_key"),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                    pa.array([next(keys) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                ],
+                names=["doc_id", "text_key", "n_shingles", "node", "bands"],
+            )
+
+    return sketch
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +136,7 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _compared(pairs: DataFrame, sets: DataFrame, link_percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` with the exact Jaccard distance and whether it makes a link."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set"))
@@ -134,12 +147,12 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
     union = F.col("n_a") + F.col("n_b") - F.col("common")
     return counted.select(
-        "a", "b", (1 - F.col("common") / union).alias("distance"), (100 * F.col("common") >= LINK_PERCENT * union).alias("linked")
+        "a", "b", (1 - F.col("common") / union).alias("distance"), (100 * F.col("common") >= link_percent * union).alias("linked")
     )
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of at least 0.85.
+def near_duplicate_groups(documents: DataFrame, link_percent: int = LINK_PERCENT) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of at least ``link_percent`` / 100.
 
     Takes ``doc_id`` and ``text``; letters A-Z count as lower case.  Returns one row per input
     row: ``doc_id``, ``n_shingles`` (size of its set), ``component_id`` (smallest ``doc_id`` of
@@ -151,7 +164,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     ship_code(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-    rows = stored(texts.mapInArrow(_sketch, _SKETCHED))
+    rows = stored(texts.mapInArrow(_sketched(bands_needed(link_percent)), _SKETCHED))
 
     classes = rows.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"),
@@ -176,7 +189,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     sets = stored(examples.select("node", "text").mapInArrow(_sets, "node binary, shingles binary").dropDuplicates(["node"]))
 
     to_centre = placed.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    tested = stored(_compared(to_centre, sets))
+    tested = stored(_compared(to_centre, sets, link_percent))
     links = tested.where("linked").select("a", "b")
     groups = components(links)
 
@@ -190,16 +203,16 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     open_rows = stored(apart.join(mixed, "band"))
     open_rows = stored(open_rows.join(_lone_shingles(open_rows, sets), "node").withColumn("shared", F.col("n") - F.col("alone")))
     a, b = open_rows.alias("a"), open_rows.alias("b")
-    reach = 1 - LINK_PERCENT / 100 + 1e-9
+    reach = 1 - link_percent / 100 + 1e-9
     rest = (
         a.join(b, F.col("a.band") == F.col("b.band"))
         .where("a.part < b.part and a.node <> a.centre and b.node <> b.centre")
         .where(F.abs(F.col("a.distance") - F.col("b.distance")) <= reach)
-        .where(100 * F.least("a.shared", "b.shared") >= LINK_PERCENT * (F.greatest("a.shared", "b.shared") + F.col("a.alone") + F.col("b.alone")))
+        .where(100 * F.least("a.shared", "b.shared") >= link_percent * (F.greatest("a.shared", "b.shared") + F.col("a.alone") + F.col("b.alone")))
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
         .distinct()
     )
-    more = stored(_compared(rest, sets).where("linked").select("a", "b"))
+    more = stored(_compared(rest, sets, link_percent).where("linked").select("a", "b"))
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 
@@ -216,14 +229,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One row of every group of near duplicates, with all columns.
+    """One row of every group of near duplicates, with all columns; texts are linked from 0.8 on.
 
     The row with the group's smallest ``doc_id`` stays; of several rows with that id, one.  Texts
     without a word are no duplicates of each other.
     """
     columns = documents.columns
     documents = packed(documents)
-    groups = stored(near_duplicate_groups(documents).where("n_shingles > 0"))
+    groups = stored(near_duplicate_groups(documents, REPEAT_PERCENT).where("n_shingles > 0"))
     first = groups.where("kept").groupBy("component_id").agg(F.min("text_key").alias("first_key"), F.count("*").alias("rows"))
     several = stored(first.where("rows > 1").select(F.col("component_id").alias("group_id"), F.col("first_key").alias("group_key")))
     gone = groups.where("not kept").select(F.col("doc_id").alias("group_id"), F.col("text_key").alias("group_key"))

@@ -17,16 +17,16 @@ def _changed(words, changes, rng):
     return words
 
 
-def _assert_groups_of_all_pairs(spark, texts):
+def _assert_groups_of_all_pairs(spark, texts, percent=85):
     sets = [_set(t) for t in texts]
     group = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicate_groups(documents).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicate_groups(documents, percent).collect()}
     assert found == {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
     return group
 
@@ -52,6 +52,25 @@ def test_similar_groups_around_one_text_stay_apart_and_whole(spark):
     assert 5 < len(set(group)) < len(texts) - 20
 
 
+def test_looser_links_make_larger_groups(spark):
+    rng = random.Random(7)
+    texts = []
+    for _ in range(10):
+        base = ["w" + str(rng.randrange(5000)) for _ in range(150)]
+        texts += [" ".join(_changed(base, changes, rng)) for changes in (0, 1, 2, 3, 4)]
+    assert len(set(_assert_groups_of_all_pairs(spark, texts, 80))) < len(set(_assert_groups_of_all_pairs(spark, texts)))
+
+
+def test_texts_alike_from_four_fifths_on_are_repeats(spark):
+    words = ["w" + str(i) for i in range(104)]
+    # Two changes far apart leave 90 of 110 shingles in common, three leave 85 of 115.
+    near, far = list(words), list(words)
+    near[20] = near[60] = "x"
+    far[20] = far[60] = far[90] = "y"
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([words, near, far])], "doc_id long, text string")
+    assert sorted(r.doc_id for r in without_near_duplicates(documents).collect()) == [0, 2]
+
+
 def test_one_row_of_each_group_stays_with_all_columns(spark):
     rows = [(3, "a b c d e f", 1), (1, "a b c d e f", 2), (1, "a b c d e f", 2), (4, None, 5), (5, "", None), (None, "x y", 6)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
