@@ -151,15 +151,10 @@ def _compared(pairs: DataFrame, sets: DataFrame, link_percent: int) -> DataFrame
     )
 
 
-def near_duplicate_groups(documents: DataFrame, link_percent: int = LINK_PERCENT) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of at least ``link_percent`` / 100.
+def _grouped(documents: DataFrame, link_percent: int) -> DataFrame:
+    """The columns of ``near_duplicate_groups`` but ``kept``, and ``group``, which no two groups share.
 
-    Takes ``doc_id`` and ``text``; letters A-Z count as lower case.  Returns one row per input
-    row: ``doc_id``, ``n_shingles`` (size of its set), ``component_id`` (smallest ``doc_id`` of
-    its group), ``kept`` (whether it has that id) and ``text_key`` (``xxhash64`` of the text, which
-    tells rows with the same id apart).  A text of fewer than five words has one shingle, the whole
-    of it.  A null, empty or blank text has none and forms its own group.  A null ``doc_id`` counts
-    as the greatest id.  Repeated rows are one group and all have its smallest id.
+    ``group`` is the smallest node of the group, null for a text without a word.
     """
     spark = documents.sparkSession
     ship_code(spark)
@@ -218,36 +213,53 @@ def near_duplicate_groups(documents: DataFrame, link_percent: int = LINK_PERCENT
 
     named = classes.select("node", "first_id").join(groups, "node")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("group_id"))
-    grouped = named.join(smallest, "component").select("node", "group_id")
-    own = classes.select("node", "first_id").join(grouped, "node", "left").select("node", F.coalesce("group_id", "first_id").alias("group_id"))
+    grouped = named.join(smallest, "component").select("node", "component", "group_id")
+    own = classes.select("node", "first_id").join(grouped, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("group"), F.coalesce("group_id", "first_id").alias("group_id")
+    )
     return (
         rows.select("doc_id", "n_shingles", "node", "text_key")
         .join(own, "node", "left")
-        .select("doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("group_id")).alias("component_id"), "text_key")
-        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key")
+        .select("doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("group_id")).alias("component_id"), "text_key", "group")
     )
 
 
+def near_duplicate_groups(documents: DataFrame, link_percent: int = LINK_PERCENT) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of at least ``link_percent`` / 100.
+
+    Takes ``doc_id`` and ``text``; letters A-Z count as lower case.  Returns one row per input
+    row: ``doc_id``, ``n_shingles`` (size of its set), ``component_id`` (smallest ``doc_id`` of
+    its group), ``kept`` (whether it has that id) and ``text_key`` (``xxhash64`` of the text, which
+    tells rows with the same id apart).  A text of fewer than five words has one shingle, the whole
+    of it.  A null, empty or blank text has none and forms its own group.  A null ``doc_id`` counts
+    as the greatest id.  Repeated rows are one group and all have its smallest id.
+    """
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return _grouped(documents, link_percent).select("doc_id", "n_shingles", "component_id", kept, "text_key")
+
+
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One row of every group of near duplicates, with all columns; texts are linked from 0.8 on.
 
-    The row with the group's smallest ``doc_id`` stays; of several rows with that id, one.  Texts
-    without a word are no duplicates of each other.
+    The row with the group's smallest ``doc_id`` stays; of several rows with that id, one.  A null id
+    counts as the greatest, and unrelated texts with the same id all stay.  Texts without a word are
+    no duplicates of each other.
     """
     columns = documents.columns
     documents = packed(documents)
-    groups = stored(near_duplicate_groups(documents, REPEAT_PERCENT).where("n_shingles > 0"))
-    first = groups.where("kept").groupBy("component_id").agg(F.min("text_key").alias("first_key"), F.count("*").alias("rows"))
-    several = stored(first.where("rows > 1").select(F.col("component_id").alias("group_id"), F.col("first_key").alias("group_key")))
-    gone = groups.where("not kept").select(F.col("doc_id").alias("group_id"), F.col("text_key").alias("group_key"))
-    if not several.isEmpty():
-        repeated = groups.where("kept").join(several.select("group_id"), F.col("component_id").eqNullSafe(F.col("group_id")))
-        gone = gone.unionByName(repeated.select("group_id", F.col("text_key").alias("group_key")))
-    gone = small_side(stored(gone.distinct()))
+    groups = _grouped(documents, REPEAT_PERCENT).where("group is not null")
+    texts = stored(groups.groupBy("group", "doc_id", "text_key").agg(F.count("*").alias("rows")))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    first = texts.groupBy("group").agg(F.min(order).alias("first"), F.count("*").alias("texts")).where("texts > 1")
+    placed = texts.join(small_side(stored(first)), "group", "left").withColumn("stays", F.col("first").isNull() | order.eqNullSafe(F.col("first")))
+    # Of a repeated row that stays, all copies are taken out here and one is put back below.
+    gone = placed.where("not stays or rows > 1").select(F.col("doc_id").alias("group_id"), F.col("text_key").alias("group_key"), "stays")
+    gone = small_side(stored(gone))
+    several = gone.where("stays").drop("stays")
     same = lambda keys: documents.doc_id.cast("long").eqNullSafe(keys.group_id) & (F.xxhash64(documents.text) == keys.group_key)
     alone = documents.join(gone, same(gone), "left_anti")
     if not several.isEmpty():
-        one_of_each = documents.join(small_side(several), same(several)).dropDuplicates(["group_id", "group_key"])
+        one_of_each = documents.join(several, same(several)).dropDuplicates(["group_id", "group_key"])
         alone = alone.unionByName(one_of_each.select("doc_id", "text", "others"))
     return unpacked(alone, columns)
 

@@ -78,3 +78,10 @@ def test_one_row_of_each_group_stays_with_all_columns(spark):
     assert left.columns == documents.columns
     assert sorted(map(tuple, left.collect()), key=repr) == sorted([(1, "a b c d e f", 2), (4, None, 5), (5, "", None), (None, "x y", 6)], key=repr)
     assert without_near_duplicates(documents.limit(0)).count() == 0
+
+
+def test_unrelated_texts_with_one_id_or_none_all_stay(spark):
+    one, two, three, four = ("a b c d e f", "g h i j k l", "m n o p q r", "s t u v w x")
+    rows = [(None, one), (None, two), (None, two), (5, three), (5, four), (5, four), (6, four), (None, three)]
+    left = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted([(None, one), (None, two), (5, three), (5, four)], key=repr)
