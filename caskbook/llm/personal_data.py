@@ -1,11 +1,11 @@
 """Personal data in texts: patterns, and terms that give their bearers away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.  A term near them
-can reveal that such data stands there, even after the data are gone.  How much it reveals is
-measured on the corpus: the share ``p`` of a term's occurrences that stand next to a kind of data
-gives the pointwise mutual information ``log2(p / base)``, and ``log2(1 / base)`` is all there is to
+can reveal that such data stands there, or whose they are, even after the data are gone.  How much
+it reveals is measured on the corpus: the share ``p`` of a term's occurrences that stand next to a
+kind of data, or to one value, gives the pointwise mutual information ``log2(p / base)``, and ``log2(1 / base)`` is all there is to
 know, ``base`` being the share of all words that stand there.  A term whose part of that
-information passes a threshold is generalised to its kind, or removed if it passes a higher one.
+information passes a threshold is generalised wherever it occurs, or removed if it passes a higher one.
 
 Everything here is a DataFrame or SQL expression.
 """
@@ -20,8 +20,8 @@ from caskbook.sources.tables import read_table
 
 GENERALISED_FROM = 0.6
 REMOVED_FROM = 0.9
-LEAST_VALUES = 20
-"""A term is judged only if it stands next to so many different values."""
+LEAST_DOCUMENTS = 20
+"""A term is judged only if it stands next to a kind of data, or to one value, in so many documents."""
 
 NEAR = 32
 """Terms wholly within so many characters before or behind a value stand next to it."""
@@ -33,6 +33,8 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 WORD = r"(?<=[\x20\x09-\x0D])[^\x20\x09-\x0D]+(?=[\x20\x09-\x0D])"
 
+SPACE = r"[\x20\x09-\x0D]+"
+
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _SPAN = "struct<start: int, end: int, value: string>"
 KINDS = ("email", "ip", "card", "phone")
@@ -49,7 +51,7 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def located(text: Column, pattern: str, found: Column) -> Column:
+def located(text: Column, pattern: str | Column, found: Column) -> Column:
     """Start, end and value of each match, from the lengths of the matches and of what lies between."""
     none = F.expr(f"cast(array() as array<{_SPAN}>)")
     gaps = F.split(text, pattern, -1)
@@ -121,32 +123,37 @@ def _terms_near(documents: DataFrame) -> DataFrame:
 
 
 def revealing_terms(documents: DataFrame, near: DataFrame) -> DataFrame:
-    """Terms that disclose a kind of data: ``term``, ``kind`` and ``disclosure`` (0 to 1).
+    """Terms that disclose a kind of data or a single value: ``term`` and ``disclosure`` (0 to 1).
 
-    ``near`` are the words near values.  Their occurrences are compared with those in all texts; a
-    term counts once for each place, and must stand next to ``LEAST_VALUES`` different values.
+    ``near`` are the words near values.  Their occurrences are compared with those in all texts, once
+    for each kind and once for each value; the greatest disclosure counts.  A term must stand next to
+    the kind or the value in ``LEAST_DOCUMENTS`` documents.
     """
-    places = near.groupBy("term", "kind").agg(F.count_distinct("value").alias("values"), F.count("*").alias("here"))
-    frequent = stored(places.where(F.col("values") >= LEAST_VALUES))
+    # A null value stands for all values of the kind.
+    scopes = near.withColumn("value", F.explode(F.array("value", F.lit(None).cast("string"))))
+    document = F.struct("doc_id", "text_key")
+    places = scopes.groupBy("term", "kind", "value").agg(F.count_distinct(document).alias("documents"), F.count("*").alias("here"))
+    frequent = stored(places.where(F.col("documents") >= LEAST_DOCUMENTS))
     if frequent.isEmpty():
-        return frequent.select("term", "kind", F.lit(0.0).alias("disclosure"))
-    words = documents.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("term")).where("term <> ''")
+        return frequent.select("term", F.lit(0.0).alias("disclosure"))
+    words = documents.select(F.explode(F.split(F.lower("text"), SPACE)).alias("term")).where("term <> ''")
     asked = small_side(stored(frequent.select("term").distinct()))
     everywhere = words.join(asked, "term", "left_semi").groupBy("term").agg(F.count("*").alias("everywhere"))
-    n_words = documents.agg(F.sum(F.size(F.split("text", r"[\x20\x09-\x0D]+"))).alias("n_words"))
-    share = near.groupBy("kind").agg(F.count("*").alias("n_near")).crossJoin(F.broadcast(n_words))
+    n_words = documents.agg(F.sum(F.size(F.split("text", SPACE))).alias("n_words"))
+    share = scopes.groupBy(F.col("kind").alias("_kind"), F.col("value").alias("_value")).agg(F.count("*").alias("n_near")).crossJoin(F.broadcast(n_words))
     known = F.log2(F.least(F.lit(1.0), F.col("here") / F.col("everywhere")) / (F.col("n_near") / F.col("n_words")))
     whole = -F.log2(F.col("n_near") / F.col("n_words"))
     return (
         frequent.join(everywhere, "term")
-        .join(share, "kind")
-        .select("term", "kind", F.when(whole > 0, known / whole).otherwise(0.0).alias("disclosure"))
+        .join(share, (F.col("kind") == F.col("_kind")) & F.col("value").eqNullSafe(F.col("_value")))
+        .groupBy("term")
+        .agg(F.max(F.when(whole > 0, known / whole).otherwise(0.0)).alias("disclosure"))
         .where(F.col("disclosure") >= GENERALISED_FROM)
     )
 
 
 def with_personal_data(documents: DataFrame) -> DataFrame:
-    """Add ``values`` (see ``with_values``) and ``terms``, the revealing terms near them.
+    """Add ``values`` (see ``with_values``) and ``terms``, all occurrences of revealing terms.
 
     ``terms`` is an array of ``start``, ``end`` and ``kind``: ``term`` for one to generalise and
     ``revealing`` for one to remove.  Other columns stay; columns of these names are replaced.
@@ -158,16 +165,23 @@ def with_personal_data(documents: DataFrame) -> DataFrame:
     if revealing.isEmpty():
         return documents.withColumn("terms", nothing)
     kind = F.when(F.col("disclosure") >= REMOVED_FROM, "revealing").otherwise("term")
-    spans = (
-        near.join(revealing, ["term", "kind"])
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "start", "end")
-        .agg(F.min(kind.alias("kind")).alias("kind"))
+    words = documents.select(
+        F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"), F.explode(F.array_distinct(F.split("text", SPACE))).alias("word")
+    )
+    held = (
+        words.join(small_side(revealing), F.lower("word") == F.col("term"))
         .groupBy("_id", "_key")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("terms"))
+        .agg(F.collect_set(F.struct("word", kind.alias("kind"))).alias("_held"))
     )
-    spans = small_side(stored(spans))
-    joined = documents.join(spans, documents.doc_id.eqNullSafe(spans._id) & (F.xxhash64(documents.text) == spans._key), "left")
-    return joined.withColumn("terms", F.coalesce("terms", nothing)).drop("_id", "_key")
+    held = small_side(stored(held))
+    joined = documents.join(held, documents.doc_id.eqNullSafe(held._id) & (F.xxhash64(documents.text) == held._key), "left")
+    # The document's own revealing words as one pattern, with their punctuation taken literally.
+    literal = F.transform("_held", lambda h: F.regexp_replace(h["word"], r"[\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]", r"\\$0"))
+    pattern = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:"), F.array_join(literal, "|"), F.lit(r")(?![^\x20\x09-\x0D])"))
+    matched = joined.withColumn("_pattern", pattern).withColumn("_found", F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)))
+    spans = matched.withColumn("_spans", located(F.col("text"), F.col("_pattern"), F.col("_found"))).withColumn("_kinds", F.map_from_entries("_held"))
+    terms = F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.element_at("_kinds", s["value"]).alias("kind")))
+    return spans.withColumn("terms", F.coalesce(terms, nothing)).drop("_id", "_key", "_held", "_pattern", "_found", "_spans", "_kinds")
 
 
 def sanitised(documents: DataFrame) -> DataFrame:
