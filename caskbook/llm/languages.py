@@ -163,9 +163,12 @@ def predict_languages(documents: DataFrame, held_out: Column) -> DataFrame:
 def in_known_languages(documents: DataFrame) -> DataFrame:
     """The documents whose text is in some language, with all their columns.
 
-    Profiles are learned from ``lang``, and a missing ``lang`` is filled in.
+    Profiles are learned from ``lang``, and a missing ``lang`` is filled in.  If no row has one, there
+    is nothing to learn from: every text with a letter stays, and ``lang`` stays missing.
     """
     profiles = language_profiles(documents)
+    if not profiles:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     found = packed(documents).withColumn("found", identified(F.col("text"), profiles)).where(F.col("found.lang") != UNKNOWN)
     lang = F.coalesce("others.lang", "found.lang")
     return unpacked(found.withColumn("others", F.col("others").withField("lang", lang)), documents.columns)
