@@ -4,7 +4,8 @@ Items are short and documents long, so their Jaccard similarity says little.  It
 divided by size, and for each size class the documents are read through windows a little longer
 than its items, where an item that is contained has a high similarity.  A window and an item that
 agree in any of 64 minima are candidates, and the exact share of the item's five-word shingles
-that the whole document holds decides.
+that the whole document holds decides.  Items of fewer than five words are looked up among all runs
+of as many words.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskbook.llm.cluster import packed, ship_code, stored, unpacked
-from caskbook.llm.words import hash_words, mix, pieces, shingle_runs, shingle_sets
+from caskbook.llm.words import SHINGLE_WORDS, hash_words, mix, pieces, shingle_runs, shingle_sets
 from caskbook.sources.tables import read_table
 
 MINIMA = 64
@@ -43,7 +44,12 @@ class ItemSearch:
     def __init__(self, items: pa.Table):
         self.ids = items["item_id"].to_pylist()
         self.sets = [s for b in items.select(["text"]).to_batches() for p in pieces(iter([b])) for s in shingle_sets(p.column("text"))]
-        sizes = np.array([len(s) for s in self.sets], dtype=np.int64)
+        n_words = [n for b in items.select(["text"]).to_batches() for p in pieces(iter([b])) for n in np.diff(hash_words(p.column("text")).offsets).tolist()]
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, n in enumerate(n_words):
+            if 0 < n < SHINGLE_WORDS:
+                self.short.setdefault(n, {}).setdefault(int(self.sets[i][0]), []).append(i)
+        sizes = np.array([len(s) if n >= SHINGLE_WORDS else 0 for s, n in zip(self.sets, n_words)], dtype=np.int64)
         self.classes = []
         for power in sorted({int(n).bit_length() - 1 for n in sizes if n}):
             own = np.flatnonzero((sizes >= 1 << power) & (sizes < 2 << power))
@@ -77,7 +83,8 @@ class ItemSearch:
 
     def matches(self, texts: pa.Array) -> list[list[dict]]:
         """For each text the contained items and the share of their shingles that it holds."""
-        runs, offsets = shingle_runs(hash_words(texts))
+        words = hash_words(texts)
+        runs, offsets = shingle_runs(words)
         result: list[list[dict]] = [[] for _ in range(len(texts))]
         held: dict[int, np.ndarray] = {}
         for text, item in sorted(self.candidates(runs, offsets[1:])):
@@ -87,6 +94,12 @@ class ItemSearch:
             share = float(common) / len(self.sets[item])
             if share >= CONTAINED:
                 result[text].append({"item_id": self.ids[item], "containment": share})
+        for width, items in self.short.items():
+            runs, offsets = shingle_runs(words, width)
+            at = np.flatnonzero(np.isin(runs, np.array(list(items), dtype=np.uint64)))
+            owners = np.searchsorted(offsets, at, side="right") - 1
+            for text, run in sorted(set(zip(owners.tolist(), runs[at].tolist()))):
+                result[text] += [{"item_id": self.ids[item], "containment": 1.0} for item in items[run]]
         return result
 
 
@@ -108,7 +121,7 @@ def with_benchmark_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``benchmark_items``, an array of ``item_id`` and ``containment``, to every document.
 
     An item counts if the document holds at least 0.8 of its distinct five-word shingles, with A-Z
-    in lower case.  An item of fewer words is found only where it is a whole document.  Null, empty
+    in lower case.  An item of fewer words counts if the document holds its words in a row.  Null, empty
     and blank items and texts match nothing; repeated items are all listed.
     """
     ship_code(documents.sparkSession)
