@@ -13,7 +13,6 @@ per day.
 
 from __future__ import annotations
 
-import os
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from caskbook.functions.lineage import materialize
 from caskbook.functions.shipping import ship_by_value
 from caskbook.operators import forecast_inputs as FI
 from caskbook.operators.forecast_model import fit_and_predict
+from caskbook.sources.named_files import write_named_csv
 
 MODES = ("multiplicative", "additive")
 MODEL_SCHEMA = (
@@ -29,7 +29,6 @@ MODEL_SCHEMA = (
     "trend double, weekly double, yearly double, holidays double"
 )
 FORECAST_COLUMNS = ["ds", "VendorNo", "VendorName", "Target", "yhat", "yhat_lower", "yhat_upper"]
-FILES_SCHEMA = "file_name string, VendorNo bigint, Target string, n_rows bigint"
 
 
 def holidays_by_date(holidays: DataFrame) -> DataFrame:
@@ -153,37 +152,16 @@ def backtest(plan: ForecastPlan, holdout: int = FI.DEFAULT_HORIZON) -> DataFrame
     return kept.join(metrics, "VendorNo", "left").select("VendorNo", "n_train_days", "n_test_days", "mae", "coverage")
 
 
-def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def _write_vendor_file(group: pd.DataFrame, folder: str) -> pd.DataFrame:
-    vendor = str(group["VendorNo"].iloc[0]).replace("/", "_")
-    target = str(group["Target"].iloc[0])
-    name = f"{vendor}_{target}_forecast.csv"
-    final = os.path.join(folder, name)
-    partial_name = f"{final}.{os.getpid()}.part"
-    group.sort_values("ds")[FORECAST_COLUMNS].to_csv(partial_name, index=False)
-    os.replace(partial_name, final)
-    return pd.DataFrame(
-        {"file_name": [name], "VendorNo": [int(group["VendorNo"].iloc[0])], "Target": [target], "n_rows": [len(group)]}
-    )
-
-
 def export_forecast_files(forecast: DataFrame, folder: str) -> DataFrame:
     """Write one CSV file per vendor and target into ``folder`` and list the files written.
 
-    Each vendor's rows are written by the task holding that vendor's group, to a temporary name
-    that is then atomically renamed, so a retried task leaves one complete file.  ``folder`` must
-    be a file-system path every executor can write (a shared mount on a cluster).
+    ``folder`` may be on any storage that Spark writes to.  A file replaces that of an earlier run.
+    ``forecast`` is read twice, so pass a stored one if it is costly.
     """
-    local = _local_path(folder)
-    os.makedirs(local, exist_ok=True)
-
-    def write_group(group: pd.DataFrame) -> pd.DataFrame:
-        return _write_vendor_file(group, local)
-
-    return forecast.groupBy("VendorNo", "Target").applyInPandas(write_group, FILES_SCHEMA)
+    vendor = F.regexp_replace(F.col("VendorNo").cast("string"), "/", "_")
+    name = F.concat_ws("_", vendor, "Target", F.lit("forecast.csv"))
+    write_named_csv(forecast.select(FORECAST_COLUMNS), folder, name, order_by=["ds"])
+    return forecast.groupBy(name.alias("file_name"), "VendorNo", "Target").agg(F.count("*").alias("n_rows"))
 
 
 ship_by_value(__name__)
