@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from hashlib import blake2b
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,10 @@ class Proposed:
     words: np.ndarray | None
     pairs: np.ndarray | None
 
+    def __reduce__(self):
+        # Tables are mostly empty for small corpora, so they travel compressed.
+        return _unpacked, tuple(None if table is None else compress(table.tobytes(), 1) for table in (self.words, self.pairs))
+
     @staticmethod
     def _has(table: np.ndarray | None, keys: np.ndarray) -> np.ndarray:
         if table is None:
@@ -74,6 +79,10 @@ class Proposed:
         return self._has(self.pairs, pairs)
 
 
+def _unpacked(*tables: bytes | None) -> Proposed:
+    return Proposed(*(None if table is None else np.frombuffer(decompress(table), dtype=np.uint8) for table in tables))
+
+
 def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * _PAIR + second)
 
@@ -156,7 +165,9 @@ def _count_phrases(texts: DataFrame, allowed: Proposed, known: Proposed | None =
             yield from _counts(batch, *shared.value)
 
     counted = texts.select("lang", "text").mapInArrow(count, _COUNTED)
-    return stored(counted.groupBy("lang", "word", "a", "b", "c", "pair").agg(F.sum("n").alias("n")))
+    counts = stored(counted.groupBy("lang", "word", "a", "b", "c", "pair").agg(F.sum("n").alias("n")))
+    shared.destroy()
+    return counts
 
 
 def _bits(keys: DataFrame) -> np.ndarray:
