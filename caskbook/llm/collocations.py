@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caskbook.llm.cluster import ship_code, small_side, stored
-from caskbook.llm.words import hash_words, mix, pieces, text_bytes
+from caskbook.llm.words import Words, hash_words, mix, pieces, text_bytes
 from caskbook.sources.tables import read_table
 
 MIN_COUNT = 10
@@ -41,10 +41,10 @@ SAMPLE_COUNT = 2
 
 FILTER_BITS = 1 << 27
 _BITMAP_BITS = 8 * 4096
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 
-_PAIR = np.uint64(0x9E3779B97F4A7C1B)
-_COUNTED = "lang string, word string, a long, b long, c long, pair long, n long"
+_PHRASE = ["lang", "a", "b", "c"]
+_COUNTED = "lang long, a long, b long, c long, n long"
 
 # Pieces end at . , ; : ! ? and at the control characters LF to CR; those become line feeds, which no word holds.
 _ENDS = np.zeros(256, dtype=bool)
@@ -83,8 +83,14 @@ def _unpacked(*tables: bytes | None) -> Proposed:
     return Proposed(*(None if table is None else np.frombuffer(decompress(table), dtype=np.uint8) for table in tables))
 
 
-def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * _PAIR + second)
+def _with_next(phrases: np.ndarray, words: np.ndarray, place: int) -> np.ndarray:
+    """Hashes of phrases with one more word, which is the word number ``place`` from 0."""
+    return phrases ^ (words << np.uint64(place) | words >> np.uint64(64 - place))
+
+
+def _pair_key() -> Column:
+    """The hash that ``_with_next`` gives the pair in columns ``a`` and ``b``."""
+    return F.col("a").bitwiseXOR(F.shiftleft("b", 1).bitwiseOR(F.shiftrightunsigned("b", 63)))
 
 
 def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,38 +107,53 @@ def _text_slices(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Ar
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
 
 
-def _rows(n: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    """Counts with the given columns of ``_COUNTED``; the others are null."""
-    types = {"lang": pa.string(), "word": pa.string(), "a": pa.int64(), "b": pa.int64(), "c": pa.int64(), "pair": pa.int64()}
-    arrays = []
-    for name, kind in types.items():
-        own = columns.get(name)
-        arrays.append(pa.nulls(len(n), kind) if own is None else pa.array(own.view(np.int64)) if isinstance(own, np.ndarray) else own)
-    return pa.RecordBatch.from_arrays([*arrays, pa.array(n, pa.int64())], names=[*types, "n"])
-
-
-def _counts(batch: pa.RecordBatch, allowed: Proposed, known: Proposed | None) -> Iterator[pa.RecordBatch]:
-    """Counts over some texts: words if nothing is known yet, and phrases that are allowed and not yet known."""
-    raw, ends = text_bytes(batch.column("text"))
-    letters = _LETTERS[raw]
-    words = hash_words(pa.LargeStringArray.from_buffers(batch.num_rows, pa.py_buffer(np.ascontiguousarray(ends)), pa.py_buffer(letters)))
-    if not len(words.hashes):
-        return
-    langs = batch.column("lang").dictionary_encode()
-    text_of = np.repeat(np.arange(batch.num_rows), np.diff(words.offsets))
-    lang_of = langs.indices.to_numpy()[text_of]
-    # Equal words of different languages are different words.
-    keys = [int.from_bytes(blake2b(lang.encode(), digest_size=8).digest(), "little") for lang in langs.dictionary.to_pylist()]
-    own = mix(words.hashes + np.array(keys, dtype=np.uint64)[lang_of])
+@dataclass(frozen=True)
+class _Texts:
+    """The words of some texts, as hashes that also tell languages apart."""
+
+    raw: np.ndarray
+    words: Words
+    langs: pa.DictionaryArray
+    lang_keys: np.ndarray
+    text_of: np.ndarray
+    own: np.ndarray
+
+    @staticmethod
+    def read(batch: pa.RecordBatch) -> _Texts:
+        raw, ends = text_bytes(batch.column("text"))
+        letters = pa.LargeStringArray.from_buffers(batch.num_rows, pa.py_buffer(np.ascontiguousarray(ends)), pa.py_buffer(_LETTERS[raw]))
+        words = hash_words(letters)
+        langs = batch.column("lang").dictionary_encode()
+        keys = [int.from_bytes(blake2b(lang.encode(), digest_size=8).digest(), "little") for lang in langs.dictionary.to_pylist()]
+        lang_keys = np.array(keys, dtype=np.uint64)[langs.indices.to_numpy()]
+        text_of = np.repeat(np.arange(batch.num_rows), np.diff(words.offsets))
+        return _Texts(raw, words, langs, lang_keys, text_of, mix(words.hashes + lang_keys[text_of]))
+
+
+def _counts(texts: _Texts, allowed: Proposed, known: Proposed | None) -> Iterator[pa.RecordBatch]:
+    """Counts over some texts: words if nothing is known yet, and phrases that are allowed and not yet known.
+
+    A row without words counts all words of a language.
+    """
+    own, words = texts.own, texts.words
+    signed = lambda v: pa.array(v.view(np.int64))
+
+    def rows(size: int, keys: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+        """Phrases of ``size`` words that begin at the words ``at``; equal ones have equal ``keys``."""
+        first, n = _tally(keys)
+        at = at[first]
+        found = [signed(own[at + k]) if k < size else pa.nulls(len(at), pa.int64()) for k in range(3)]
+        return pa.RecordBatch.from_arrays([signed(texts.lang_keys[texts.text_of[at]]), *found, pa.array(n, pa.int64())], names=[*_PHRASE, "n"])
 
     if known is None:
-        first, n = _tally(own)
-        yield _rows(n, lang=langs.dictionary.take(pa.array(lang_of[first])), word=_text_slices(raw, words.starts[first], words.ends[first]), a=own[first])
+        everywhere = np.arange(len(own))
+        yield rows(1, own, everywhere)
+        yield rows(0, texts.lang_keys[texts.text_of], everywhere)
 
-    breaks = np.zeros(len(raw) + 1, dtype=np.int32)
-    np.cumsum(letters == 10, out=breaks[1:])
-    together = (breaks[words.starts[1:]] == breaks[words.ends[:-1]]) & (text_of[1:] == text_of[:-1])
-    pairs = _pair_keys(own[:-1], own[1:])
+    breaks = np.zeros(len(texts.raw) + 1, dtype=np.int32)
+    np.cumsum(_ENDS[texts.raw], out=breaks[1:])
+    together = (breaks[words.starts[1:]] == breaks[words.ends[:-1]]) & (texts.text_of[1:] == texts.text_of[:-1])
+    pairs = _with_next(own[:-1], own[1:], 1)
 
     def countable(proposed: Proposed) -> tuple[np.ndarray, np.ndarray]:
         """At which words a pair and a triple begins whose parts are all proposed."""
@@ -146,26 +167,22 @@ def _counts(batch: pa.RecordBatch, allowed: Proposed, known: Proposed | None) ->
         old_two, old_three = countable(known)
         two, three = two & ~old_two, three & ~old_three
     at = np.flatnonzero(two)
-    first, n = _tally(pairs[at])
-    at = at[first]
-    yield _rows(n, a=own[at], b=own[at + 1], pair=pairs[at])
+    yield rows(2, pairs[at], at)
     if allowed.pairs is not None:
         at = np.flatnonzero(three)
-        first, n = _tally(_pair_keys(pairs[at], own[at + 2]))
-        at = at[first]
-        yield _rows(n, a=own[at], b=own[at + 1], c=own[at + 2])
+        yield rows(3, _with_next(pairs[at], own[at + 2], 2), at)
 
 
-def _count_phrases(texts: DataFrame, allowed: Proposed, known: Proposed | None = None) -> DataFrame:
-    """Exact counts of all words (in the first pass) and of each phrase that this pass is the first to allow."""
+def _count_phrases(texts: DataFrame, least: int, allowed: Proposed, known: Proposed | None = None) -> DataFrame:
+    """Exact counts of words (in the first pass) and of phrases that this pass is the first to allow, from ``least`` on."""
     shared = texts.sparkSession.sparkContext.broadcast((allowed, known))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, size=_BATCH_BYTES):
-            yield from _counts(batch, *shared.value)
+            yield from _counts(_Texts.read(batch), *shared.value)
 
     counted = texts.select("lang", "text").mapInArrow(count, _COUNTED)
-    counts = stored(counted.groupBy("lang", "word", "a", "b", "c", "pair").agg(F.sum("n").alias("n")))
+    counts = stored(counted.groupBy(*_PHRASE).agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     shared.destroy()
     return counts
 
@@ -184,32 +201,49 @@ def _bits(keys: DataFrame) -> np.ndarray:
     return table
 
 
-def _frequent(counted: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bits of the words and of the pairs that were counted so often."""
-    often = counted.where(F.col("n") >= least)
-    return _bits(often.where("word is not null").select(F.col("a").alias("key"))), _bits(often.where("pair is not null").select(F.col("pair").alias("key")))
+def _proposed(counted: DataFrame) -> Proposed:
+    """The words and pairs among some counts."""
+    words = counted.where("a is not null and b is null").select(F.col("a").alias("key"))
+    return Proposed(_bits(words), _bits(counted.where("b is not null and c is null").select(_pair_key().alias("key"))))
 
 
 def frequent_phrases(texts: DataFrame, sample_share: int = SAMPLE_SHARE) -> DataFrame:
-    """Exact counts of all words, and of all phrases of two and three words that occur often enough.
+    """Exact counts ``n`` of all words and phrases of two and three words that occur often enough.
 
-    Takes ``lang`` and ``text``, both without nulls.  Words have ``word`` and their hash ``a``; phrases have the
-    hashes of their words in ``a``, ``b`` and ``c``, and pairs also one of their own in ``pair``.
+    Takes ``lang`` and ``text``, both without nulls.  ``a``, ``b`` and ``c`` are the hashes of a phrase's words, null
+    beyond its end, and ``lang`` is that of its language.  A row without words counts all words of a language.
     """
     ship_code(texts.sparkSession)
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(sample_share)) == 0)
-    allowed = Proposed(*_frequent(_count_phrases(sample, Proposed(None, None)), SAMPLE_COUNT))
+    allowed = _proposed(_count_phrases(sample, SAMPLE_COUNT, Proposed(None, None)))
     known = None
     passes = []
     while True:
-        passes.append(_count_phrases(texts, allowed, known))
-        words, pairs = _frequent(passes[-1], MIN_COUNT)
-        further = Proposed(allowed.words | words, allowed.pairs | pairs)
+        passes.append(_count_phrases(texts, MIN_COUNT, allowed, known))
+        found = _proposed(passes[-1])
+        further = Proposed(allowed.words | found.words, allowed.pairs | found.pairs)
         if np.array_equal(further.words, allowed.words) and np.array_equal(further.pairs, allowed.pairs):
-            break
+            return reduce(DataFrame.unionByName, passes)
         known, allowed = allowed, further
-    counted = reduce(DataFrame.unionByName, passes)
-    return counted.where((F.col("n") >= MIN_COUNT) | F.col("word").isNotNull())
+
+
+def _spelled(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Language and text of the words whose hashes stand in column ``key``."""
+    shared = texts.sparkSession.sparkContext.broadcast(Proposed(_bits(words), None))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, size=_BATCH_BYTES):
+            found = _Texts.read(batch)
+            at = np.flatnonzero(shared.value.has_words(found.own))
+            at = at[_tally(found.own[at])[0]]
+            lang = found.langs.dictionary.take(found.langs.indices.take(pa.array(found.text_of[at])))
+            word = _text_slices(found.raw, found.words.starts[at], found.words.ends[at])
+            yield pa.RecordBatch.from_arrays([pa.array(found.own[at].view(np.int64)), lang, word], names=["key", "lang", "word"])
+
+    spelled = texts.select("lang", "text").mapInArrow(spell, "key long, lang string, word string")
+    spelled = stored(spelled.distinct().join(words, "key", "left_semi"))
+    shared.destroy()
+    return spelled
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -231,14 +265,12 @@ def collocations(documents: DataFrame, sample_share: int = SAMPLE_SHARE) -> Data
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     counted = frequent_phrases(texts, sample_share)
-    all_words = counted.where("word is not null")
-    totals = all_words.groupBy("lang").agg(F.sum("n").alias("words"))
-    often = F.col("n") >= MIN_COUNT
-    words = small_side(stored(all_words.where(often).select(F.col("a").alias("key"), "lang", "word", F.col("n").alias("count"))))
-    pairs = stored(counted.where("pair is not null").select("a", "b", "n"))
-    triples = stored(counted.where("c is not null").select("a", "b", "c", "n"))
-
-    single = lambda key, count: words.select(F.col("key").alias(key), F.col("count").alias(count))
+    totals = counted.where("a is null").select("lang", F.col("n").alias("words"))
+    words = small_side(stored(counted.where("a is not null and b is null").select("a", "n")))
+    pairs = stored(counted.where("b is not null and c is null").drop("c"))
+    triples = stored(counted.where("c is not null"))
+
+    single = lambda key, count: words.select(F.col("a").alias(key), F.col("n").alias(count))
     double = lambda first, second, count: pairs.select(F.col("a").alias(first), F.col("b").alias(second), F.col("n").alias(count))
     around = triples.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("c").alias("b")))), "n")
     longest = around.groupBy("a", "b").agg(F.max("n").alias("longer"))
@@ -247,7 +279,7 @@ def collocations(documents: DataFrame, sample_share: int = SAMPLE_SHARE) -> Data
         .where(F.col("longer").isNull() | (100 * F.col("longer") < INSIDE_PERCENT * F.col("n")))
         .join(single("a", "l"), "a")
         .join(single("b", "r"), "b")
-        .select("a", "b", F.lit(None).cast("long").alias("c"), "n", "l", "r", _score(F.col("n"), F.col("l"), F.col("r")).alias("score"))
+        .select("lang", "a", "b", F.lit(None).cast("long").alias("c"), "n", "l", "r", _score(F.col("n"), F.col("l"), F.col("r")).alias("score"))
     )
     cuts = (
         triples.join(single("a", "l1"), "a")
@@ -256,18 +288,23 @@ def collocations(documents: DataFrame, sample_share: int = SAMPLE_SHARE) -> Data
         .join(single("c", "r2"), "c")
     )
     cut = lambda k: F.struct(_score(F.col("n"), F.col(f"l{k}"), F.col(f"r{k}")).alias("score"), F.lit(k).alias("k"), F.col(f"l{k}").alias("l"), F.col(f"r{k}").alias("r"))
-    threes = cuts.select("a", "b", "c", "n", F.least(cut(1), cut(2)).alias("cut")).select("a", "b", "c", "n", "cut.l", "cut.r", "cut.score")
+    threes = cuts.select(*_PHRASE, "n", F.least(cut(1), cut(2)).alias("cut")).select(*_PHRASE, "n", "cut.l", "cut.r", "cut.score")
 
-    text = lambda key, name: words.select(F.col("key").alias(key), F.col("word").alias(name))
-    in_lang = twos.unionByName(threes).join(words.select(F.col("key").alias("a"), "lang", F.col("word").alias("first")), "a")
-    by_strength = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("n"))
+    strength = [F.desc("score"), F.desc("n")]
+    in_lang = Window.partitionBy("lang")
     # Phrases that tie with the last place stay until their words can decide.
-    best = in_lang.withColumn("place", F.rank().over(by_strength)).where(F.col("place") <= TOP_PHRASES)
-    spelled = best.join(text("b", "second"), "b").join(text("c", "third"), "c", "left").withColumn("phrase", F.concat_ws(" ", "first", "second", "third"))
+    placed = twos.unionByName(threes).withColumn("place", F.rank().over(in_lang.orderBy(*strength)))
+    best = stored(placed.where(F.col("place") <= TOP_PHRASES).join(totals, "lang").drop("lang", "place"))
+    needed = best.select(F.explode(F.array("a", "b", "c")).alias("key")).where("key is not null").distinct()
+    spelled = small_side(_spelled(texts, needed))
+    text = lambda key, name: spelled.select(F.col("key").alias(key), F.col("word").alias(name))
     return (
-        spelled.withColumn("rank", F.row_number().over(by_strength.orderBy(F.desc("score"), F.desc("n"), "phrase")).cast("long"))
+        best.join(spelled.select(F.col("key").alias("a"), "lang", F.col("word").alias("first")), "a")
+        .join(text("b", "second"), "b")
+        .join(text("c", "third"), "c", "left")
+        .withColumn("phrase", F.concat_ws(" ", "first", "second", "third"))
+        .withColumn("rank", F.row_number().over(in_lang.orderBy(*strength, "phrase")).cast("long"))
         .where(F.col("rank") <= TOP_PHRASES)
-        .join(totals, "lang")
         .select("lang", "rank", "phrase", F.col("n").alias("a"), "l", "r", F.col("words").alias("n"), "score")
     )
 
