@@ -39,9 +39,9 @@ SAMPLE_SHARE = 8
 SAMPLE_COUNT = 2
 """What occurs so often in the sample is proposed."""
 
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 26
 _BITMAP_BITS = 8 * 4096
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 6 << 20
 
 _PHRASE = ["lang", "a", "b", "c"]
 _COUNTED = "lang long, a long, b long, c long, n long"
@@ -181,7 +181,8 @@ def _count_phrases(texts: DataFrame, least: int, allowed: Proposed, known: Propo
         for batch in pieces(batches, size=_BATCH_BYTES):
             yield from _counts(_Texts.read(batch), *shared.value)
 
-    counted = texts.select("lang", "text").mapInArrow(count, _COUNTED)
+    # Batches are summed up already and have little in common, so summing them per task again would only take memory.
+    counted = texts.select("lang", "text").mapInArrow(count, _COUNTED).repartition(*_PHRASE)
     counts = stored(counted.groupBy(*_PHRASE).agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     shared.destroy()
     return counts
