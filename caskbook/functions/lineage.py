@@ -10,8 +10,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used for small results that several later steps read, so their inputs are not scanned
     again and a lost executor does not replay the whole plan.  Without a configured checkpoint
-    folder (``spark.checkpoint.dir``) the plan stays lazy and is recomputed where used.
+    folder (``spark.checkpoint.dir``) the result is kept by the executors instead.
     """
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
-    return df
+    return df.persist()

@@ -97,15 +97,10 @@ def series_coverage(series_days: DataFrame, vendors: DataFrame, horizon: int = D
     )
 
 
-def dated_vendor_days(retail_sales: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Distinct (VendorNo, ds) sales days of the chosen vendors, any name."""
+def dated_vendor_days(daily: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Distinct (VendorNo, ds) sales days of the chosen vendors in their daily totals, any name."""
     chosen = F.broadcast(vendors.select("VendorNo"))
-    return (
-        retail_sales.join(chosen, "VendorNo", "left_semi")
-        .select("VendorNo", sales_day("SalesDate").alias("ds"))
-        .where(F.col("ds").isNotNull())
-        .distinct()
-    )
+    return daily.join(chosen, "VendorNo", "left_semi").where("ds is not null").select("VendorNo", "ds").distinct()
 
 
 def forecast_calendar(days: DataFrame, coverage: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:

@@ -4,8 +4,8 @@
   (a Greenwald-Khanna sketch merged across tasks); with accuracy A the rank error is at most
   n / A, and the value returned is always one of the vendor's own values.
 * Distinct brands, stores and inventory items per vendor from ``approx_count_distinct``
-  (HyperLogLog++ at 1% relative standard deviation).  Vendors whose estimate is small get an
-  exact count from a second, semi-joined pass over only their lines.
+  (HyperLogLog++ at 1% relative standard deviation).  Where an estimate is small, that column is counted
+  exactly from the vendor's distinct values, which tasks reduce before anything is shuffled.
 * Brands holding a large share of all units.  Partial aggregation keeps one running sum per
   brand and task, a mergeable summary whose size is bounded by the brand catalogue; the
   reported units are therefore exact and the share threshold sits midway between the
@@ -46,20 +46,18 @@ def approx_distinct_counts(retail_sales: DataFrame) -> DataFrame:
             *[F.approx_count_distinct(c, DISTINCT_RSD).alias(name) for name, c in DISTINCT_COLUMNS.items()]
         )
     )
-    small = est.where(F.least(*[F.col(n) for n in DISTINCT_COLUMNS]) < RECOUNT_BELOW)
-    exact = (
-        retail_sales.select("VendorNo", *DISTINCT_COLUMNS.values()).join(small, "VendorNo")
-        .groupBy("VendorNo")
-        .agg(*[F.count_distinct(F.when(F.col(name) < RECOUNT_BELOW, F.col(c))).alias(f"x_{name}") for name, c in DISTINCT_COLUMNS.items()])
-    )
-    joined = est.join(exact, "VendorNo", "left")
-    return joined.select(
-        "VendorNo",
-        *[
-            F.when((F.col(n) < RECOUNT_BELOW) & F.col(f"x_{n}").isNotNull(), F.col(f"x_{n}")).otherwise(F.col(n)).cast("bigint").alias(n)
-            for n in DISTINCT_COLUMNS
-        ],
-    )
+    counts = est
+    for name, column in DISTINCT_COLUMNS.items():
+        few = est.where(F.col(name) < RECOUNT_BELOW).select("VendorNo")
+        exact = (
+            retail_sales.select("VendorNo", column)
+            .join(few, "VendorNo", "left_semi")
+            .distinct()
+            .groupBy("VendorNo")
+            .agg(F.count(column).alias("exact"))
+        )
+        counts = counts.join(exact, "VendorNo", "left").withColumn(name, F.coalesce("exact", name).cast("bigint")).drop("exact")
+    return counts
 
 
 def approx_top_brands(retail_sales: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caskbook.functions.lineage import materialize
 from caskbook.operators import analysis as A
 from caskbook.plans.summary_jobs import filtered_frame, summary_frame
 from caskbook.sources.store import default_store_dir, new_version_path
@@ -20,7 +21,7 @@ def vendor_analysis_export(spark: SparkSession, folder: str, export_dir: str | N
     ``<warehouse>/exports/vendor_analysis_export``.  Returns the exported rows.
     """
     base = export_dir or f"{default_store_dir(spark)}/exports"
-    rows = _export_frame(spark, folder)
+    rows = materialize(_export_frame(spark, folder))
     rows.write.option("header", True).option("escape", '"').csv(new_version_path(base, "vendor_analysis_export"))
     return rows
 

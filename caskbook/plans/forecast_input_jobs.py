@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caskbook.functions.lineage import materialize
 from caskbook.operators import forecast_inputs as FI
 from caskbook.sources.tables import read_table
 
@@ -21,41 +22,35 @@ def top_forecast_vendors(spark: SparkSession, folder: str, n: int = FI.DEFAULT_T
     return FI.top_forecast_vendors(_sales(spark, folder), n)
 
 
-def _coverage(spark: SparkSession, folder: str, n: int, horizon: int):
-    sales = _sales(spark, folder)
-    vendors = FI.top_forecast_vendors(sales, n)
-    days = FI.dated_vendor_days(sales, vendors)
-    return days, FI.series_coverage(days, vendors, horizon)
+def _daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily totals, kept so that the reports below read the sales lines once."""
+    return materialize(FI.daily_vendor_sales(_sales(spark, folder)))
 
 
 def forecast_coverage(
     spark: SparkSession, folder: str, n: int = FI.DEFAULT_TOP_VENDORS, horizon: int = FI.DEFAULT_HORIZON
 ) -> DataFrame:
-    return _coverage(spark, folder, n, horizon)[1]
+    daily = _daily(spark, folder)
+    vendors = FI.top_forecast_vendors(daily, n)
+    return FI.series_coverage(FI.dated_vendor_days(daily, vendors), vendors, horizon)
 
 
-def calendar_frame(
-    spark: SparkSession, folder: str, n: int = FI.DEFAULT_TOP_VENDORS, horizon: int = FI.DEFAULT_HORIZON
-) -> DataFrame:
-    days, coverage = _coverage(spark, folder, n, horizon)
-    return FI.forecast_calendar(days, coverage, horizon)
+def _calendar(daily: DataFrame, n: int = FI.DEFAULT_TOP_VENDORS, horizon: int = FI.DEFAULT_HORIZON) -> DataFrame:
+    vendors = FI.top_forecast_vendors(daily, n)
+    days = FI.dated_vendor_days(daily, vendors)
+    return FI.forecast_calendar(days, FI.series_coverage(days, vendors, horizon), horizon)
 
 
 def forecast_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    return calendar_frame(spark, folder)
-
-
-def holiday_frame(spark: SparkSession, folder: str, calendar: DataFrame | None = None) -> DataFrame:
-    """Holidays from the earliest sales day of any vendor to the last forecast date."""
-    cal = calendar if calendar is not None else calendar_frame(spark, folder)
-    first = FI.daily_vendor_sales(_sales(spark, folder)).agg(F.min("ds")).scalar()
-    bounds = cal.agg(first.alias("first_day"), F.max("ds").alias("last_day"))
-    return FI.holiday_calendar(bounds)
+    return _calendar(_daily(spark, folder))
 
 
 def holiday_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    return holiday_frame(spark, folder)
+    """Holidays from the earliest sales day of any vendor to the last forecast date."""
+    daily = _daily(spark, folder)
+    first = daily.agg(F.min("ds")).scalar()
+    return FI.holiday_calendar(_calendar(daily).agg(first.alias("first_day"), F.max("ds").alias("last_day")))
 
 
 def seasonal_features(spark: SparkSession, folder: str) -> DataFrame:
-    return FI.seasonal_features(calendar_frame(spark, folder))
+    return FI.seasonal_features(_calendar(_daily(spark, folder)))

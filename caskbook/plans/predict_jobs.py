@@ -13,7 +13,8 @@ from caskbook.plans.summary_jobs import summary_frame
 from caskbook.sources.store import default_store_dir, new_version_path, replace_table
 
 
-TRAINING_PARTITIONS = 16
+TRAINING_PARTITIONS = 4
+"""The summary grows with the price list and not with sales, so more tasks would only add overhead to each tree level."""
 
 
 def _split(spark: SparkSession, folder: str) -> DataFrame:

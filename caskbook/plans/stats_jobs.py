@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caskbook.functions.lineage import materialize
 from caskbook.operators import analysis as A
 from caskbook.operators import stats as ST
+from caskbook.operators.summary import consistent_rows
 from caskbook.plans.summary_jobs import filtered_frame, summary_frame
 
 
 def _distribution_values(spark: SparkSession, folder: str) -> DataFrame:
-    summary = summary_frame(spark, folder)
-    filtered = filtered_frame(spark, folder)
+    summary = materialize(summary_frame(spark, folder))
+    filtered = consistent_rows(summary)
     return ST.distribution_sources(summary, filtered, A.sales_margin_segments(filtered))
 
 
@@ -28,8 +30,8 @@ def kde_curves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    filtered = filtered_frame(spark, folder)
-    return ST.box_stats(ST.box_values(summary_frame(spark, folder), A.analysis_export(filtered)))
+    summary = materialize(summary_frame(spark, folder))
+    return ST.box_stats(ST.box_values(summary, A.analysis_export(consistent_rows(summary))))
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:

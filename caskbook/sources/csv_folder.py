@@ -13,6 +13,8 @@ are never collected.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ NULL_TOKENS = ["NA", "N/A", "null", "None"]
 INTEGER_TEXT = r"^[+-]?[0-9]{1,18}$"
 DECIMAL_TEXT = r"^[+-]?[0-9]*\.?[0-9]+$"
 MAX_PRECISION = 38
+PARALLEL_FILES = 4
 
 
 def csv_files(spark: SparkSession, landing_dir: str) -> list[tuple[str, str]]:
@@ -101,9 +104,13 @@ def ingest_csv_folder(spark: SparkSession, landing_dir: str, store_dir: str) ->
 
     Files are read in splits, except for those with line breaks inside quotes, read one per task.
     """
-    shapes = []
-    for name, path in csv_files(spark, landing_dir):
+
+    def load(entry: tuple[str, str]) -> tuple[str, int, int]:
+        name, path = entry
         typed, rows = typed_table(read_csv_text(spark, path, spans_lines(spark, path)))
-        stored = replace_table(typed, name, store_dir)
-        shapes.append((name, rows, len(stored.columns)))
+        return name, rows, len(replace_table(typed, name, store_dir).columns)
+
+    # Small files leave most of a cluster idle, so several are loaded at a time.
+    with ThreadPoolExecutor(PARALLEL_FILES) as pool:
+        shapes = list(pool.map(load, csv_files(spark, landing_dir)))
     return spark.createDataFrame(shapes, "table_name string, n_rows bigint, n_cols int")
