@@ -10,9 +10,9 @@ similarity, and the number of agreements is concentrated around it.
 Coordinates are joined into bands.  Texts that share a band are candidates, and a candidate pair
 counts only if the full sets confirm it.  In each bucket all members are first compared with the
 one that shares most buckets, the centre of a group of copies.  Only members that this leaves in
-different groups are compared with each other, and of those only the ones that can have a link at
-all: shingles that no other open text holds only add to the union, and Jaccard distance is a metric,
-so the distances to the centre must be close.  Neither test loses a link.
+different groups are compared with each other, and of those only pairs that share one of their rarest
+shingles, which every pair with a link does.  Near copies that a centre leaves apart have so many shingles
+of their own that they never meet, so large groups make no more pairs than texts.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caskbook.llm.cluster import packed, ship_code, small_side, stored, unpacked
@@ -113,13 +113,31 @@ def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), owner)), pa.array(own)], names=["owner", "shingle"])
 
 
-def _lone_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many shingles of each of the nodes no other of them holds: ``node`` and ``alone``."""
-    asked = sets.join(nodes.select("node").distinct(), "node", "left_semi").select("node", "shingles", F.xxhash64("node").alias("owner"))
-    held = asked.select("owner", "shingles").mapInArrow(_single_shingles, "owner long, shingle long")
-    holders = held.groupBy("shingle").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
-    alone = holders.where("owner = last").groupBy("owner").agg(F.count("*").alias("alone"))
-    return asked.select("node", "owner").join(alone, "owner", "left").select("node", F.coalesce("alone", F.lit(0)).alias("alone"))
+def _rare_shingles(nodes: DataFrame, sets: DataFrame, link_percent: int) -> DataFrame:
+    """The rarest shingles of each of the nodes, enough that every pair with a link shares one.
+
+    Of two sets that are similar enough, the larger one's rarest ``n - ceil(t n) + 1`` shingles and the smaller
+    one's rarest ``n - ceil(2 t n / (1 + t)) + 1`` overlap, with t the least similarity; ``short`` marks the latter.
+    Shingles that no other node holds come first in that order and are left out, as they match nothing.
+    """
+    asked = sets.join(nodes.select("node").distinct(), "node", "left_semi").select(F.xxhash64("node").alias("owner"), "shingles")
+    held = asked.mapInArrow(_single_shingles, "owner long, shingle long")
+    common = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    of_owner = Window.partitionBy("owner")
+    placed = held.join(common, "shingle").select(
+        "owner",
+        "shingle",
+        F.row_number().over(of_owner.orderBy("holders", "shingle")).alias("place"),
+        F.count("*").over(of_owner).alias("shared"),
+    )
+    n = F.col("n")
+    place = n - F.col("shared") + F.col("place")
+    return (
+        nodes.withColumn("owner", F.xxhash64("node"))
+        .join(placed, "owner")
+        .where(place <= n - F.ceil(link_percent * n / 100) + 1)
+        .select("node", "n", "part", "shingle", (place <= n - F.ceil(2 * link_percent * n / (100 + link_percent)) + 1).alias("short"))
+    )
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,8 +154,8 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, link_percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` with the exact Jaccard distance and whether it makes a link."""
+def _linked(pairs: DataFrame, sets: DataFrame, link_percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets are similar enough for a link."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set"))
     size = lambda c: (F.octet_length(c) / 8).cast("long")
@@ -146,9 +164,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, link_percent: int) -> DataFrame
         _overlaps, "a binary, b binary, n_a long, n_b long, common long"
     )
     union = F.col("n_a") + F.col("n_b") - F.col("common")
-    return counted.select(
-        "a", "b", (1 - F.col("common") / union).alias("distance"), (100 * F.col("common") >= link_percent * union).alias("linked")
-    )
+    return counted.where(100 * F.col("common") >= link_percent * union).select("a", "b")
 
 
 def _grouped(documents: DataFrame, link_percent: int) -> DataFrame:
@@ -184,30 +200,22 @@ def _grouped(documents: DataFrame, link_percent: int) -> DataFrame:
     sets = stored(examples.select("node", "text").mapInArrow(_sets, "node binary, shingles binary").dropDuplicates(["node"]))
 
     to_centre = placed.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    tested = stored(_compared(to_centre, sets, link_percent))
-    links = tested.where("linked").select("a", "b")
+    links = stored(_linked(to_centre, sets, link_percent))
     groups = components(links)
 
-    distance = tested.select(F.col("a").alias("centre"), F.col("b").alias("node"), "distance")
-    apart = (
-        placed.join(distance, ["centre", "node"], "left")
-        .join(groups, "node", "left")
-        .select("band", "node", "n", "centre", F.coalesce("distance", F.lit(0.0)).alias("distance"), F.coalesce("component", "node").alias("part"))
-    )
+    apart = placed.join(groups, "node", "left").select("band", "node", "n", "centre", F.coalesce("component", "node").alias("part"))
     mixed = apart.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least <> most").select("band")
-    open_rows = stored(apart.join(mixed, "band"))
-    open_rows = stored(open_rows.join(_lone_shingles(open_rows, sets), "node").withColumn("shared", F.col("n") - F.col("alone")))
-    a, b = open_rows.alias("a"), open_rows.alias("b")
-    reach = 1 - link_percent / 100 + 1e-9
+    open_nodes = stored(apart.join(mixed, "band").where("node <> centre").select("node", "n", "part").distinct())
+    rare = stored(_rare_shingles(open_nodes, sets, link_percent))
+    a, b = rare.alias("a"), rare.where("short").alias("b")
     rest = (
-        a.join(b, F.col("a.band") == F.col("b.band"))
-        .where("a.part < b.part and a.node <> a.centre and b.node <> b.centre")
-        .where(F.abs(F.col("a.distance") - F.col("b.distance")) <= reach)
-        .where(100 * F.least("a.shared", "b.shared") >= link_percent * (F.greatest("a.shared", "b.shared") + F.col("a.alone") + F.col("b.alone")))
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+        a.join(b, F.col("a.shingle") == F.col("b.shingle"))
+        .where("a.part <> b.part and b.n <= a.n")
+        .where(100 * F.col("b.n") >= link_percent * F.col("a.n"))
+        .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
         .distinct()
     )
-    more = stored(_compared(rest, sets, link_percent).where("linked").select("a", "b"))
+    more = stored(_linked(rest, sets, link_percent))
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 
