@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,30 @@ def ship_code(spark: SparkSession) -> None:
     context._caskbook_shipped = True
 
 
+_kept: dict[object, object] = {}
+
+
+def kept(key: object, make: Callable[[], Any]) -> Any:
+    """What ``make`` gives, kept by this Python process for later tasks.
+
+    Python processes outlive the stages that they work for, so only the latest object is kept and the memory
+    of earlier ones is given back.
+    """
+    if key not in _kept:
+        _kept.clear()
+        free_memory()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def free_memory() -> None:
+    """Give memory that nothing uses any more back to the machine."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that driver and executors share: ``spark.checkpoint.dir``.
 

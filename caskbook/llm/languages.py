@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskbook.llm.cluster import packed, ship_code, unpacked
+from caskbook.llm.cluster import kept, packed, ship_code, unpacked
 from caskbook.llm.words import pieces
 from caskbook.sources.tables import read_table
 
@@ -26,31 +26,28 @@ _LETTERS = 64
 _RUNS = _LETTERS**3
 _PART = 1 << 20
 _CELLS = 1 << 21
-_tables: dict[str, np.ndarray] = {}
 
 
-def _letter_table() -> np.ndarray:
-    """For each code point 0 (no letter), 1-26 (a-z) or one of 37 numbers for other letters."""
-    if "letters" not in _tables:
+def _letter_tables() -> tuple[np.ndarray, ...]:
+    """The number of every code point's letter, and the letters' vectors in the first, second and third place.
+
+    Numbers are 0 (no letter), 1-26 (a-z) or one of 37 for other letters.  The vectors are random.
+    """
+
+    def make() -> tuple[np.ndarray, ...]:
         table = np.zeros(0x110000, dtype=np.uint8)
         for code in range(0x110000):
             if chr(code).isalpha():
                 table[code] = code - 96 if 97 <= code <= 122 else 27 + code % 37
-        _tables["letters"] = table
-    return _tables["letters"]
-
-
-def _letter_vectors() -> list[np.ndarray]:
-    """The letters' random vectors as they stand in the first, second and third place."""
-    if "first" not in _tables:
         letters = np.random.default_rng(7).choice(np.array([-1, 1], dtype=np.int8), (_LETTERS, DIMENSIONS))
-        _tables["first"], _tables["second"], _tables["third"] = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1), letters
-    return [_tables["first"], _tables["second"], _tables["third"]]
+        return table, np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1), letters
+
+    return kept("letters", make)
 
 
 def run_vectors(runs: np.ndarray) -> np.ndarray:
     """One vector for each run number ``(a * 64 + b) * 64 + c``."""
-    first, second, third = _letter_vectors()
+    _, first, second, third = _letter_tables()
     return (first[runs >> 12] * second[runs >> 6 & 63] * third[runs & 63]).astype(np.float32)
 
 
@@ -62,7 +59,7 @@ def letter_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     lowered = [part.lower() for text in texts for part in (text[i : i + _PART] for i in range(0, max(len(text), 1), _PART))]
     owners = np.repeat(np.arange(len(texts)), [max(1, -(-len(t) // _PART)) for t in texts])
     joined = "  ".join(lowered)
-    symbols = _letter_table()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
+    symbols = _letter_tables()[0][np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
     owner = np.repeat(owners, [len(t) + 2 for t in lowered])[: len(symbols)] if lowered else np.zeros(0, np.int64)
     keep = np.ones(len(symbols), dtype=bool)
     keep[1:] = (symbols[1:] > 0) | (symbols[:-1] > 0)

@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskbook.llm.cluster import ship_code, stored
+from caskbook.llm.cluster import kept, ship_code, stored
 from caskbook.llm.pieces_bpe import SPACE, read_model
 from caskbook.llm.words import hash_words, pieces, text_bytes
 from caskbook.sources.tables import read_table
@@ -33,7 +33,6 @@ FREQUENT_WORDS = 400_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_lattices: dict[bytes, Lattice] = {}
 
 
 class Lattice:
@@ -102,10 +101,7 @@ class Lattice:
 
 
 def _lattice(model: bytes) -> Lattice:
-    key = sha256(model).digest()
-    if key not in _lattices:
-        _lattices[key] = Lattice(model)
-    return _lattices[key]
+    return kept(("lattice", sha256(model).digest()), lambda: Lattice(model))
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

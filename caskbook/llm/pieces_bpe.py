@@ -21,12 +21,12 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskbook.llm.cluster import ship_code
+from caskbook.llm.cluster import kept, ship_code
 from caskbook.sources.tables import read_table
 
 SPACE = "▁"
 KEPT_WORDS = 150_000
-KEPT_PAIRS = 400_000
+KEPT_PAIRS = 200_000
 
 # A line feed belongs to no piece, so a text can be cut there too.
 _SEGMENTS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n[^{SPACE}\n]*")
@@ -52,10 +52,14 @@ class PieceCodec:
             self.decoded[i] = bytes([value])
         self.decoded[library.unk_id()] = " ⁇ ".encode()
         self.automaton = ahocorasick.Automaton()
-        self.first_parts: dict[int, list[tuple[str, float]]] = {}
-        self.last_parts: dict[int, list[tuple[str, float]]] = {}
+        self.first_parts: dict[int, tuple[tuple[str, float], ...]] = {}
+        self.last_parts: dict[int, tuple[tuple[str, float], ...]] = {}
+        # Pieces with a common beginning or end have most of these parts in common, so equal ones are stored once.
+        same: dict[tuple[str, float], tuple[str, float]] = {}
         for piece, i in self.ids.items():
-            parts, self.first_parts[i], self.last_parts[i] = self.merged(piece)
+            parts, firsts, lasts = self.merged(piece)
+            self.first_parts[i] = tuple(same.setdefault(part, part) for part in firsts)
+            self.last_parts[i] = tuple(same.setdefault(part, part) for part in lasts)
             if len(parts) == 1:
                 self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
@@ -176,15 +180,9 @@ class PieceCodec:
         return self.decode_bytes(ids).decode("utf-8", errors="replace")
 
 
-_codecs: dict[bytes, PieceCodec] = {}
-
-
 def codec(model: bytes) -> PieceCodec:
-    """The codec of a model, built once for each Python process."""
-    key = sha256(model).digest()
-    if key not in _codecs:
-        _codecs[key] = PieceCodec(model)
-    return _codecs[key]
+    """The codec of a model, which a Python process keeps while it encodes."""
+    return kept(("codec", sha256(model).digest()), lambda: PieceCodec(model))
 
 
 def read_model(tokenizer_dir: str, name: str = "piece_bpe_32k.model") -> bytes:
