@@ -88,14 +88,22 @@ def secret_candidates(documents: DataFrame) -> DataFrame:
     )
 
 
-def train_secret_model(findings: DataFrame) -> PipelineModel:
-    """Learn from candidates with ``label`` 1 for a secret and 0 for a false finding."""
+def train_secret_model(findings: DataFrame) -> PipelineModel | None:
+    """Learn from candidates with ``label`` 1 for a secret and 0 for a false finding.
+
+    Without any secret among them there is nothing to learn, and no model.
+    """
+    if findings.where("label = 1").isEmpty():
+        return None
     hashed = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=512)
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=7, featureSubsetStrategy="0.3", labelCol="label")
     return Pipeline(stages=[hashed, forest]).fit(findings)
 
 
-def confirmed_secrets(candidates: DataFrame, model: PipelineModel) -> DataFrame:
-    """Candidates that are secrets with a probability of at least 0.5."""
-    scored = model.transform(candidates).withColumn("score", vector_to_array("probability")[1])
+def confirmed_secrets(candidates: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Candidates that are secrets with a probability of at least 0.5; none without a model."""
+    if model is None:
+        scored = candidates.where("false").withColumn("score", F.lit(0.0))
+    else:
+        scored = model.transform(candidates).withColumn("score", vector_to_array("probability")[1])
     return scored.where(F.col("score") >= LEAST_PROBABILITY).select("doc_id", "start", "end", "candidate", F.col("score").alias("probability"))
