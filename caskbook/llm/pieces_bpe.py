@@ -5,17 +5,20 @@ properties: every prefix of a text has exactly one last piece, and a piece can f
 if merging the two texts alone gives the same two pieces.  So one pass over all vocabulary matches,
 which an automaton finds, fills a table with the last piece of each prefix; walking back from the
 end of the table gives the ids.  No vocabulary piece has a space mark behind another character,
-so words are encoded apart and recent ones are kept.
+and usually none has both letters and other characters, so words and the signs between them are
+encoded apart and recent ones are kept.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,13 +31,50 @@ SPACE = "▁"
 KEPT_WORDS = 150_000
 KEPT_PAIRS = 200_000
 
-# A line feed belongs to no piece, so a text can be cut there too.
-_SEGMENTS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n[^{SPACE}\n]*")
+_WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+_LETTER = r"[^\W\d_²³¹¼½¾]"
+_LETTERS_OR_SIGNS = re.compile(f"{SPACE}*{_LETTER}+|{SPACE}*(?:(?!{_LETTER})[^{SPACE}])+|{SPACE}+")
 _OTHER = -1
-_MANY = 1 << 24
 _NEVER = float("-inf")
 
 
+class RecentSegments(dict[str, bytes]):
+    """The ids of segments as 32-bit numbers; a segment that is missing is encoded.
+
+    Segments met lately stay in two tables; when this one is full it replaces the older.
+    """
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode = encode
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, segment: str) -> bytes:
+        ids = self.older.get(segment)
+        if ids is None:
+            ids = array("i", self.encode(segment)).tobytes()
+        if len(self) >= KEPT_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[segment] = ids
+        return ids
+
+
+class Followers(dict[int, bool]):
+    """Which pieces may follow one piece, as far as this has been asked."""
+
+    __slots__ = ("ask", "piece", "size")
+
+    def __init__(self, ask: Callable[[int, int], bool], piece: int, size: int):
+        super().__init__()
+        self.ask, self.piece, self.size = ask, piece, size
+
+    def __missing__(self, right: int) -> bool:
+        fits = self.ask(self.piece, right)
+        self[right] = fits
+        return fits
+
+
 class PieceCodec:
     """Encoder and decoder of one model, given as the bytes of its file."""
 
@@ -52,6 +92,9 @@ class PieceCodec:
             self.decoded[i] = bytes([value])
         self.decoded[library.unk_id()] = " ⁇ ".encode()
         self.automaton = ahocorasick.Automaton()
+        self.followers: list[Followers] = []
+        self.other = Followers(self.fits, _OTHER, 1)
+        self.asked = 0
         self.first_parts: dict[int, tuple[tuple[str, float], ...]] = {}
         self.last_parts: dict[int, tuple[tuple[str, float], ...]] = {}
         # Pieces with a common beginning or end have most of these parts in common, so equal ones are stored once.
@@ -61,11 +104,14 @@ class PieceCodec:
             self.first_parts[i] = tuple(same.setdefault(part, part) for part in firsts)
             self.last_parts[i] = tuple(same.setdefault(part, part) for part in lasts)
             if len(parts) == 1:
-                self.automaton.add_word(piece, (len(piece), i))
+                followers = Followers(self.fits, i, len(piece))
+                self.followers.append(followers)
+                self.automaton.add_word(piece, (len(piece), i, followers))
         self.automaton.make_automaton()
-        self.fitting: dict[int, bool] = {}
-        self.recent: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        # Where no piece has letters beside other characters, no merge is lost by cutting texts there.
+        whole = all(len(_LETTERS_OR_SIGNS.findall(piece)) == 1 for piece in self.ids)
+        self.segments = (_LETTERS_OR_SIGNS if whole else _WORDS).findall
+        self.recent = RecentSegments(self.encode_segment)
         self.decimals = [str(i) for i in range(size)]
 
     def merged(self, text: str) -> tuple[list[str], list[tuple[str, float]], list[tuple[str, float]]]:
@@ -91,81 +137,56 @@ class PieceCodec:
         return parts, [*firsts, (parts[0], _NEVER)], [*lasts, (parts[-1], _NEVER)]
 
     def fits(self, left: int, right: int) -> bool:
-        """Whether ``right`` may follow ``left``: no merge across their border ever comes first.
-
-        The answer is noted in ``fitting``.
-        """
+        """Whether ``right`` may follow ``left``: no merge across their border ever comes first."""
+        self.asked += 1
+        if self.asked > KEPT_PAIRS:
+            self.asked = 0
+            for followers in (self.other, *self.followers):
+                followers.clear()
         if left == _OTHER:
             return True
         before, after = self.last_parts[left], self.first_parts[right]
         i = j = 0
-        fits = True
         while True:
             (a, until_a), (b, until_b) = before[i], after[j]
             across = self.ids.get(a + b)
             if across is not None and self.scores[across] > until_a and self.scores[across] >= until_b:
-                fits = False
-                break
+                return False
             if until_a == until_b == _NEVER:
-                break
+                return True
             if until_a >= until_b:
                 i += 1
             else:
                 j += 1
-        if len(self.fitting) >= KEPT_PAIRS:
-            self.fitting.clear()
-        self.fitting[left * _MANY + right] = fits
-        return fits
 
-    def encode_segment(self, text: str) -> tuple[int, ...]:
-        """Ids of one word with its leading space marks."""
-        last = [_OTHER] * (len(text) + 1)
-        length = [1] * (len(text) + 1)
-        filled = 0
-        known = self.fitting.get
-        for end, (size, piece) in self.automaton.iter(text):
-            end += 1
-            if end == filled:
-                continue
-            if size != end:
-                left = last[end - size]
-                fit = known(left * _MANY + piece)
-                if not (self.fits(left, piece) if fit is None else fit):
-                    continue
-            last[end] = piece
-            length[end] = size
-            filled = end
+    def encode_segment(self, text: str) -> list[int]:
+        """Ids of one segment with its leading space marks."""
+        last = [self.other] * len(text)
+        filled = -1
+        for end, (size, piece, followers) in self.automaton.iter(text):
+            # Longer matches come first; only one of those that end here fits.
+            if end != filled and (size > end or last[end - size][piece]):
+                last[end] = followers
+                filled = end
         ids: list[int] = []
-        end = len(text)
-        while end:
-            if last[end] == _OTHER:
-                ids.extend(self.byte_ids[b] for b in reversed(text[end - 1].encode()))
+        end = len(text) - 1
+        while end >= 0:
+            found = last[end]
+            if found.piece == _OTHER:
+                ids.extend(self.byte_ids[b] for b in reversed(text[end].encode()))
             else:
-                ids.append(last[end])
-            end -= length[end]
+                ids.append(found.piece)
+            end -= found.size
         ids.reverse()
-        return tuple(ids)
-
-    def segment(self, text: str) -> tuple[int, ...]:
-        """Ids of a segment that is not among the recent ones.
-
-        Segments met lately stay in two tables; when the newer is full it replaces the older.
-        """
-        ids = self.older.get(text)
-        if ids is None:
-            ids = self.encode_segment(text)
-        if len(self.recent) >= KEPT_WORDS:
-            self.older, self.recent = self.recent, {}
-        self.recent[text] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
+    def encode_array(self, text: str) -> np.ndarray:
         """Ids of a whole text, without begin or end ids."""
-        ids: list[int] = []
-        if text:
-            for word in _SEGMENTS.findall(SPACE + text.replace(" ", SPACE)):
-                ids += self.recent.get(word) or self.segment(word)
-        return ids
+        segments = self.segments(SPACE + text.replace(" ", SPACE)) if text else []
+        return np.frombuffer(b"".join(map(self.recent.__getitem__, segments)), dtype=np.int32)
+
+    def encode(self, text: str) -> list[int]:
+        return self.encode_array(text).tolist()
 
     def ids_text(self, ids: list[int]) -> str:
         """Decimal ids joined by commas."""
@@ -249,8 +270,8 @@ def tokenised(documents: DataFrame, model: bytes) -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(model)
         for texts in batches:
-            ids = [own.encode(t.as_py() or "") for t in texts]
-            digests = [sha256(own.decode_bytes(i)).hexdigest() for i in ids]
+            ids = [own.encode_array(t.as_py() or "") for t in texts]
+            digests = [sha256(own.decode_bytes(i.tolist())).hexdigest() for i in ids]
             yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(digests, pa.string())], names=["ids", "decoded_sha256"])
 
     return documents.select("doc_id", F.arrow_udf(encode, "ids array<int>, decoded_sha256 string")("text").alias("coded")).select("doc_id", "coded.*")

@@ -1,6 +1,8 @@
 """Token sequences in a fixed random order, in files that can be read from any place.
 
-Every text is encoded, ended and cut into sequences of one length.  A keyed permutation of the
+Every text is encoded and ended.  The texts of a task follow each other in sequences of one length,
+so only the last sequence of a task is padded; a text can reach over several sequences, and a sequence
+can hold the ends and beginnings of several texts.  A keyed permutation of the
 numbers 0 to N-1 gives each sequence its slot in the training order: a Feistel network shuffles
 the next larger power of four, and numbers that fall outside are shuffled again until they fall
 inside.  Slots fill shards of equal size, one file each, with records of equal length.  Slot ``s``
@@ -56,35 +58,73 @@ def _slot(number: Column, total: int, key: int) -> Column:
     return F.arrow_udf(permute, "long")(number)
 
 
+class _Packing:
+    """Texts one after another in sequences of ``SEQUENCE_TOKENS``."""
+
+    def __init__(self) -> None:
+        self.tokens: list[np.ndarray] = []
+        self.places: list[dict[str, int | None]] = []
+        self.filled = 0
+
+    def add(self, doc_id: int | None, ids: np.ndarray) -> Iterator[tuple[bytes, list[dict[str, int | None]]]]:
+        """Take one text and give the sequences that it fills."""
+        part = start = 0
+        while start < len(ids):
+            own = ids[start : start + SEQUENCE_TOKENS - self.filled]
+            self.places.append({"doc_id": doc_id, "part": part, "first": self.filled, "n_tokens": len(own)})
+            self.tokens.append(own)
+            self.filled += len(own)
+            part, start = part + 1, start + len(own)
+            if self.filled == SEQUENCE_TOKENS:
+                yield self.take()
+
+    def take(self) -> tuple[bytes, list[dict[str, int | None]]]:
+        full = np.concatenate(self.tokens).astype("<u2").tobytes(), self.places
+        self.tokens, self.places, self.filled = [], [], 0
+        return full
+
+
+_PLACES = pa.list_(pa.struct([("doc_id", pa.int64()), ("part", pa.int64()), ("first", pa.int64()), ("n_tokens", pa.int64())]))
+_SEQUENCES = "tokens binary, places array<struct<doc_id: long, part: long, first: long, n_tokens: long>>"
+
+
 def token_sequences(documents: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id``, ``part``, ``n_tokens`` and ``tokens`` (16-bit numbers, padded) of each sequence.
+    """``tokens`` (16-bit numbers, not padded) of each sequence and the ``places`` of the texts in it.
 
-    A null or empty text has one sequence, its end token.
+    A place has ``doc_id``, ``part`` (0 for the beginning of a text), ``first`` (number of tokens
+    before it) and ``n_tokens``.  A null or empty text has only its end token.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(model)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, packing = codec(model), _Packing()
+        rows: list[tuple[bytes, list[dict[str, int | None]]]] = []
+
+        def batch_of(rows: list[tuple[bytes, list[dict[str, int | None]]]]) -> pa.RecordBatch:
+            tokens, places = zip(*rows)
+            return pa.RecordBatch.from_arrays([pa.array(tokens, pa.binary()), pa.array(places, _PLACES)], names=["tokens", "places"])
+
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows: list[tuple[int | None, int, int, bytes]] = []
-                for doc_id, text in zip(batch.column("doc_id")[at : at + 256].to_pylist(), batch.column("text")[at : at + 256]):
-                    ids = np.array([*own.encode(text.as_py() or ""), END_ID], dtype="<u2")
-                    for part, start in enumerate(range(0, len(ids), SEQUENCE_TOKENS)):
-                        tokens = ids[start : start + SEQUENCE_TOKENS]
-                        rows.append((doc_id, part, len(tokens), tokens.tobytes().ljust(2 * SEQUENCE_TOKENS, bytes([PADDING_ID]))))
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*rows), kinds)], names=["doc_id", "part", "n_tokens", "tokens"])
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                for row in packing.add(doc_id, np.append(own.encode_array(text.as_py() or ""), np.int32(END_ID))):
+                    rows.append(row)
+                    if len(rows) == 1024:
+                        yield batch_of(rows)
+                        rows = []
+        if packing.filled:
+            rows.append(packing.take())
+        if rows:
+            yield batch_of(rows)
 
     ship_code(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInArrow(cut, "doc_id long, part long, n_tokens long, tokens binary")
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, _SEQUENCES)
 
 
 def write_training_order(documents: DataFrame, model: bytes, folder: str, key: int = 1) -> DataFrame:
-    """Write the shards to ``folder`` (``shard=0``, ``shard=1``, ...) and return where each sequence is.
+    """Write the shards to ``folder`` (``shard=0``, ``shard=1``, ...) and return where each text is.
 
-    Columns: ``doc_id``, ``part``, ``n_tokens``, ``slot``, ``shard`` and ``byte_offset`` in the shard's file.
-    ``folder`` may be in any store that Spark writes to and must be new.
+    One row for each sequence that a text reaches into: ``doc_id``, ``part``, ``n_tokens``, ``slot``, ``shard``
+    and ``byte_offset`` of these tokens in the shard's file.  ``folder`` may be in any store that Spark writes
+    to and must be new.
     """
     sequences = stored(token_sequences(documents, model).withColumn("row", F.monotonically_increasing_id()))
     # A row's number is its place in its task plus the rows of all tasks before; one count per task comes here.
@@ -96,12 +136,14 @@ def write_training_order(documents: DataFrame, model: bytes, folder: str, key: i
     starts = documents.sparkSession.createDataFrame(starts, "task long, before long")
     numbered = sequences.join(F.broadcast(starts), task == F.col("task")).withColumn("number", F.col("before") + F.col("row").bitwiseAND(F.lit((1 << 33) - 1)))
     placed = numbered.withColumn("slot", _slot(F.col("number"), before, key)).withColumn("shard", F.floor(F.col("slot") / SHARD_ROWS))
-    shards = before // SHARD_ROWS + 1
-    in_order = placed.select("shard", "slot", "tokens").repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
-    records = in_order.select("shard", F.col("tokens").cast("string").alias("value"))
+    # Shards are ranges of slots and their number is known, so no sample of the rows is needed to find the ranges.
+    in_order = placed.select("shard", "slot", "tokens").repartitionById(before // SHARD_ROWS + 1, F.col("shard").cast("int"))
+    padded = F.rpad("tokens", 2 * SEQUENCE_TOKENS, F.lit(bytes([PADDING_ID])))
+    records = in_order.sortWithinPartitions("shard", "slot").select("shard", padded.cast("string").alias("value"))
     records.write.partitionBy("shard").option("lineSep", RECORD_END).text(folder)
-    offset = (F.col("slot") % SHARD_ROWS) * (2 * SEQUENCE_TOKENS + len(RECORD_END))
-    return placed.select("doc_id", "part", "n_tokens", "slot", "shard", offset.alias("byte_offset"))
+    offset = (F.col("slot") % SHARD_ROWS) * (2 * SEQUENCE_TOKENS + len(RECORD_END)) + 2 * F.col("place.first")
+    each = placed.select("slot", "shard", F.explode("places").alias("place"))
+    return each.select("place.doc_id", "place.part", "place.n_tokens", "slot", "shard", offset.alias("byte_offset"))
 
 
 def document_training_order(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -43,11 +43,22 @@ def test_sequences_are_found_at_their_offsets(spark, model, tmp_path):
     texts = ["one two three " * 400, None, "short", ""]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     places = write_training_order(documents, model, str(tmp_path / "shards")).collect()
-    assert sorted(p.slot for p in places) == list(range(len(places)))
+    slots = {p.slot for p in places}
+    assert slots == set(range(len(slots)))
     (name,) = (tmp_path / "shards" / "shard=0").glob("part-*")
     content, own = name.read_bytes(), codec(model)
-    assert len(content) == len(places) * (2 * SEQUENCE_TOKENS + len(RECORD_END))
+    assert len(content) == len(slots) * (2 * SEQUENCE_TOKENS + len(RECORD_END))
+    # No token is in two places, and all that no text owns is padding.
+    owned = np.zeros(len(content), dtype=int)
+    for p in places:
+        owned[p.byte_offset : p.byte_offset + 2 * p.n_tokens] += 1
+    assert owned.max() == 1 and not np.frombuffer(content, np.uint8)[owned == 0].any()
     for doc_id, text in enumerate(texts):
         parts = sorted((p for p in places if p.doc_id == doc_id), key=lambda p: p.part)
         ids = [i for p in parts for i in np.frombuffer(content, "<u2", p.n_tokens, p.byte_offset).tolist()]
         assert ids == [*own.encode(text or ""), 2]
+
+
+def test_an_empty_table_has_no_sequence(spark, model, tmp_path):
+    documents = spark.createDataFrame([], "doc_id long, text string")
+    assert write_training_order(documents, model, str(tmp_path / "none")).collect() == []
