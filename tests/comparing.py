@@ -12,7 +12,7 @@ RAW = ("purchase_prices", "purchases", "vendor_invoice", "retail_sales")
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in RAW:
+    for name in (*RAW, "price_history"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
