@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskbook.llm.cluster import kept, ship_code
+from caskbook.llm.words import pieces
 from caskbook.sources.tables import read_table
 
 SPACE = "▁"
@@ -267,14 +268,18 @@ def tokenised(documents: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, the text's ``ids`` and ``decoded_sha256``, the digest of the text they decode to."""
     ship_code(documents.sparkSession)
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model)
-        for texts in batches:
-            ids = [own.encode_array(t.as_py() or "") for t in texts]
+        # The ids of a few megabytes of text at a time keep tasks small.
+        for batch in pieces(batches):
+            ids = [own.encode_array(t.as_py() or "") for t in batch.column("text")]
             digests = [sha256(own.decode_bytes(i.tolist())).hexdigest() for i in ids]
-            yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(digests, pa.string())], names=["ids", "decoded_sha256"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(digests, pa.string())], names=["doc_id", "ids", "decoded_sha256"]
+            )
 
-    return documents.select("doc_id", F.arrow_udf(encode, "ids array<int>, decoded_sha256 string")("text").alias("coded")).select("doc_id", "coded.*")
+    texts = documents.select("doc_id", "text")
+    return texts.mapInArrow(encode, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

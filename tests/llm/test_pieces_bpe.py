@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import os
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
 import sentencepiece
 
-from caskbook.llm.pieces_bpe import codec, decoded, encoded, read_model
+from caskbook.llm.pieces_bpe import codec, decoded, encoded, read_model, tokenised
 from caskbook.llm.training_order import RECORD_END, SEQUENCE_TOKENS, permuted, write_training_order
 
 
@@ -62,3 +63,11 @@ def test_sequences_are_found_at_their_offsets(spark, model, tmp_path):
 def test_an_empty_table_has_no_sequence(spark, model, tmp_path):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert write_training_order(documents, model, str(tmp_path / "none")).collect() == []
+
+
+def test_ids_of_whole_documents(spark, model):
+    texts = ["The quick brown fox", None, "", "x y " * 2_000_000]
+    rows = tokenised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    own = codec(model)
+    assert {r.doc_id: r.ids for r in rows} == {i: own.encode(text or "") for i, text in enumerate(texts)}
+    assert {r.doc_id: r.decoded_sha256 for r in rows} == {i: sha256((text or "").encode()).hexdigest() for i, text in enumerate(texts)}
