@@ -12,7 +12,9 @@ counts only if the full sets confirm it.  In each bucket all members are first c
 one that shares most buckets, the centre of a group of copies.  Only members that this leaves in
 different groups are compared with each other, and of those only the ones that can have a link at
 all: shingles that no other open text holds only add to the union, and Jaccard distance is a metric,
-so the distances to the centre must be close.  Neither test loses a link.
+so the distances to the centre must be close.  Last, an odd sketch of a set has one bit for each of
+its cells, which tells whether the cell holds an odd number of shingles.  Every shingle that only one
+of two sets has flips one bit, so at least as many shingles differ as bits do.  No test loses a link.
 """
 
 from __future__ import annotations
@@ -39,6 +41,9 @@ LINK_PERCENT = 85
 REPEAT_PERCENT = 80
 """Of texts that are linked from this similarity on, ``without_near_duplicates`` leaves one."""
 
+ODD_WORDS = 8
+"""An odd sketch has so many words of 64 bits."""
+
 _UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -100,10 +105,23 @@ def _sketched(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return sketch
 
 
+def odd_sketch(hashes: np.ndarray) -> np.ndarray:
+    """For each of ``64 * ODD_WORDS`` cells one bit: whether an odd number of the hashes falls into it."""
+    cells = ((hashes >> np.uint64(32)) * np.uint64(64 * ODD_WORDS) >> np.uint64(32)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=64 * ODD_WORDS) & 1).view(np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
-        packed = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("node"), packed], names=["node", "shingles"])
+        sets = list(shingle_sets(batch.column("text")))
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("node"),
+                pa.array([s.tobytes() for s in sets], pa.binary()),
+                pa.array([odd_sketch(s) for s in sets], pa.list_(pa.int64())),
+            ],
+            names=["node", "shingles", "odd"],
+        )
 
 
 def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,12 +132,12 @@ def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _lone_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many shingles of each of the nodes no other of them holds: ``node`` and ``alone``."""
-    asked = sets.join(nodes.select("node").distinct(), "node", "left_semi").select("node", "shingles", F.xxhash64("node").alias("owner"))
+    """How many shingles of each of the nodes no other of them holds: ``node``, ``odd`` and ``alone``."""
+    asked = sets.join(nodes.select("node").distinct(), "node", "left_semi").select("node", "odd", "shingles", F.xxhash64("node").alias("owner"))
     held = asked.select("owner", "shingles").mapInArrow(_single_shingles, "owner long, shingle long")
     holders = held.groupBy("shingle").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
     alone = holders.where("owner = last").groupBy("owner").agg(F.count("*").alias("alone"))
-    return asked.select("node", "owner").join(alone, "owner", "left").select("node", F.coalesce("alone", F.lit(0)).alias("alone"))
+    return asked.select("node", "odd", "owner").join(alone, "owner", "left").select("node", "odd", F.coalesce("alone", F.lit(0)).alias("alone"))
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,6 +169,23 @@ def _compared(pairs: DataFrame, sets: DataFrame, link_percent: int) -> DataFrame
     )
 
 
+def _possible_links(rows: DataFrame, link_percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of nodes in one band but different parts, without those that cannot have a link."""
+    a, b = rows.alias("a"), rows.alias("b")
+    reach = 1 - link_percent / 100 + 1e-9
+    # At least so many shingles are in one of the two sets only; a link allows (1 - s) / (1 + s) of both sizes together.
+    differing = sum((F.bit_count(F.col("a.odd")[i].bitwiseXOR(F.col("b.odd")[i])) for i in range(ODD_WORDS)), F.lit(0))
+    return (
+        a.join(b, F.col("a.band") == F.col("b.band"))
+        .where("a.part < b.part and a.node <> a.centre and b.node <> b.centre")
+        .where(F.abs(F.col("a.distance") - F.col("b.distance")) <= reach)
+        .where(100 * F.least("a.shared", "b.shared") >= link_percent * (F.greatest("a.shared", "b.shared") + F.col("a.alone") + F.col("b.alone")))
+        .where((100 + link_percent) * differing <= (100 - link_percent) * (F.col("a.n") + F.col("b.n")))
+        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+        .distinct()
+    )
+
+
 def _grouped(documents: DataFrame, link_percent: int) -> DataFrame:
     """The columns of ``near_duplicate_groups`` but ``kept``, and ``group``, which no two groups share.
 
@@ -181,7 +216,7 @@ def _grouped(documents: DataFrame, link_percent: int) -> DataFrame:
     wanted = small_side(stored(wanted))
     examples = texts.join(wanted, texts.doc_id.eqNullSafe(wanted.doc_id) & (texts.text_key == wanted.text_key))
     # Repeated rows give the same set several times; one of each is enough.
-    sets = stored(examples.select("node", "text").mapInArrow(_sets, "node binary, shingles binary").dropDuplicates(["node"]))
+    sets = stored(examples.select("node", "text").mapInArrow(_sets, "node binary, shingles binary, odd array<long>").dropDuplicates(["node"]))
 
     to_centre = placed.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     tested = stored(_compared(to_centre, sets, link_percent))
@@ -197,16 +232,7 @@ def _grouped(documents: DataFrame, link_percent: int) -> DataFrame:
     mixed = apart.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least <> most").select("band")
     open_rows = stored(apart.join(mixed, "band"))
     open_rows = stored(open_rows.join(_lone_shingles(open_rows, sets), "node").withColumn("shared", F.col("n") - F.col("alone")))
-    a, b = open_rows.alias("a"), open_rows.alias("b")
-    reach = 1 - link_percent / 100 + 1e-9
-    rest = (
-        a.join(b, F.col("a.band") == F.col("b.band"))
-        .where("a.part < b.part and a.node <> a.centre and b.node <> b.centre")
-        .where(F.abs(F.col("a.distance") - F.col("b.distance")) <= reach)
-        .where(100 * F.least("a.shared", "b.shared") >= link_percent * (F.greatest("a.shared", "b.shared") + F.col("a.alone") + F.col("b.alone")))
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-        .distinct()
-    )
+    rest = _possible_links(open_rows, link_percent)
     more = stored(_compared(rest, sets, link_percent).where("linked").select("a", "b"))
     if not more.isEmpty():
         groups = components(links.unionByName(more))

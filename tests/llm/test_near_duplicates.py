@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
+from caskbook.llm import near_duplicates
 from caskbook.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 
 
@@ -85,3 +88,23 @@ def test_unrelated_texts_with_one_id_or_none_all_stay(spark):
     rows = [(None, one), (None, two), (None, two), (5, three), (5, four), (5, four), (6, four), (None, three)]
     left = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(map(tuple, left.collect()), key=repr) == sorted([(None, one), (None, two), (5, three), (5, four)], key=repr)
+
+
+def test_texts_around_one_text_are_compared_only_where_a_link_is_possible(spark, monkeypatch):
+    rng = random.Random(11)
+    base = ["w" + str(i) for i in range(150)]
+    # Six changes shared by two texts each: such texts are no links of the base or of other twos.
+    changed = [_changed(base, 6, rng) for _ in range(20)]
+    texts = [" ".join(base), *(" ".join(_changed(words, i, rng)) for words in changed for i in (0, 1))]
+    compared, compare = [], near_duplicates._compared
+    monkeypatch.setattr(near_duplicates, "_compared", lambda pairs, sets, percent: compared.append(pairs.count()) or compare(pairs, sets, percent))
+    _assert_groups_of_all_pairs(spark, texts)
+    assert compared[1] < 40
+
+
+def test_odd_sketches_differ_in_no_more_bits_than_sets_in_elements():
+    rng = np.random.default_rng(2)
+    for size in (0, 1, 200, 5000):
+        common, one, other = (rng.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2) for n in (size, 20, 15))
+        a, b = (near_duplicates.odd_sketch(np.concatenate([common, own])) for own in (one, other))
+        assert 25 < np.bitwise_count((a ^ b).view(np.uint64)).sum() <= 35
