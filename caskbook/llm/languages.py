@@ -25,7 +25,7 @@ UNKNOWN = "und"
 _LETTERS = 64
 _RUNS = _LETTERS**3
 _PART = 1 << 20
-_CELLS = 1 << 21
+_CELLS = 1 << 20
 
 
 def _letter_tables() -> tuple[np.ndarray, ...]:
@@ -75,7 +75,7 @@ def _texts(column: pa.Array) -> list[str]:
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
-    for batch in pieces(batches, size=1 << 20):
+    for batch in pieces(batches, size=1 << 19):
         langs = batch.column("lang").to_pylist()
         runs, owner = letter_runs(_texts(batch.column("text")))
         names = sorted(set(langs))
@@ -112,6 +112,24 @@ def language_profiles(texts: DataFrame) -> dict[str, np.ndarray]:
     return profiles
 
 
+def _text_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The vector of each text, not yet of length 1, and whether the text has a letter."""
+    rows_in_all = len(column)
+    runs, owner = letter_runs(_texts(column))
+    present = np.flatnonzero(np.bincount(runs, minlength=1))
+    place = np.zeros(_RUNS, dtype=np.int64)
+    place[present] = np.arange(len(present))
+    known_runs = run_vectors(present)
+    vectors = np.zeros((rows_in_all, DIMENSIONS), dtype=np.float32)
+    step = max(1, _CELLS // max(1, len(present)))
+    for start in range(0, rows_in_all, step):
+        own = slice(*np.searchsorted(owner, [start, start + step]))
+        rows = min(step, rows_in_all - start)
+        counts = np.bincount((owner[own] - start) * len(present) + place[runs[own]], minlength=rows * len(present))
+        vectors[start : start + rows] = counts.reshape(rows, len(present)).astype(np.float32) @ known_runs
+    return vectors, np.bincount(owner, minlength=rows_in_all) > 0
+
+
 def identified(text: Column, profiles: dict[str, np.ndarray]) -> Column:
     """A struct of ``lang``, the nearest language, and ``score``, its cosine (0 to 1).
 
@@ -125,20 +143,11 @@ def identified(text: Column, profiles: dict[str, np.ndarray]) -> Column:
         for column in batches:
             langs, scores = [], []
             for piece in pieces(iter([pa.RecordBatch.from_arrays([column], names=["text"])]), size=1 << 20):
-                runs, owner = letter_runs(_texts(piece.column("text")))
-                present = np.flatnonzero(np.bincount(runs, minlength=1))
-                place = np.zeros(_RUNS, dtype=np.int64)
-                place[present] = np.arange(len(present))
-                known_runs = run_vectors(present)
-                vectors = np.zeros((piece.num_rows, DIMENSIONS), dtype=np.float32)
-                step = max(1, _CELLS // max(1, len(present)))
-                for start in range(0, piece.num_rows, step):
-                    own = slice(*np.searchsorted(owner, [start, start + step]))
-                    rows = min(step, piece.num_rows - start)
-                    counts = np.bincount((owner[own] - start) * len(present) + place[runs[own]], minlength=rows * len(present))
-                    vectors[start : start + rows] = counts.reshape(rows, len(present)).astype(np.float32) @ known_runs
+                # Runs take many times the room of their text, vectors little.
+                parts = [_text_vectors(part.column("text")) for part in pieces(iter([piece]), size=1 << 19)]
+                vectors, lettered = (np.concatenate(x) for x in zip(*parts))
                 length = np.linalg.norm(vectors, axis=1)
-                lettered = (np.bincount(owner, minlength=piece.num_rows) > 0) & (length > 0) & bool(names)
+                lettered = lettered & (length > 0) & bool(names)
                 cosine = vectors @ known.T / np.where(length > 0, length, 1)[:, None] if names else np.zeros((piece.num_rows, 1))
                 best = cosine.argmax(axis=1)
                 langs += [names[b] if ok else UNKNOWN for b, ok in zip(best, lettered)]
@@ -146,7 +155,8 @@ def identified(text: Column, profiles: dict[str, np.ndarray]) -> Column:
             score = np.concatenate(scores) if scores else np.zeros(0)
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(score, pa.float64())], names=["lang", "score"])
 
-    return F.arrow_udf(identify, "lang string, score double")(text)
+    # Spark repeats a deterministic function below a filter on its result, with Python processes of its own.
+    return F.arrow_udf(identify, "lang string, score double").asNondeterministic()(text)
 
 
 def predict_languages(documents: DataFrame, held_out: Column) -> DataFrame:
