@@ -16,6 +16,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from hashlib import sha256
+from weakref import proxy
 
 import ahocorasick
 import numpy as np
@@ -93,8 +94,11 @@ class PieceCodec:
             self.decoded[i] = bytes([value])
         self.decoded[library.unk_id()] = " ⁇ ".encode()
         self.automaton = ahocorasick.Automaton()
+        # Python never frees a circle of references through the automaton, so what it holds must not hold the codec.
+        own = proxy(self)
+        fits = lambda left, right: own.fits(left, right)
         self.followers: list[Followers] = []
-        self.other = Followers(self.fits, _OTHER, 1)
+        self.other = Followers(fits, _OTHER, 1)
         self.asked = 0
         self.first_parts: dict[int, tuple[tuple[str, float], ...]] = {}
         self.last_parts: dict[int, tuple[tuple[str, float], ...]] = {}
@@ -105,14 +109,14 @@ class PieceCodec:
             self.first_parts[i] = tuple(same.setdefault(part, part) for part in firsts)
             self.last_parts[i] = tuple(same.setdefault(part, part) for part in lasts)
             if len(parts) == 1:
-                followers = Followers(self.fits, i, len(piece))
+                followers = Followers(fits, i, len(piece))
                 self.followers.append(followers)
                 self.automaton.add_word(piece, (len(piece), i, followers))
         self.automaton.make_automaton()
         # Where no piece has letters beside other characters, no merge is lost by cutting texts there.
         whole = all(len(_LETTERS_OR_SIGNS.findall(piece)) == 1 for piece in self.ids)
         self.segments = (_LETTERS_OR_SIGNS if whole else _WORDS).findall
-        self.recent = RecentSegments(self.encode_segment)
+        self.recent = RecentSegments(lambda segment: own.encode_segment(segment))
         self.decimals = [str(i) for i in range(size)]
 
     def merged(self, text: str) -> tuple[list[str], list[tuple[str, float]], list[tuple[str, float]]]:

@@ -3,11 +3,13 @@ from __future__ import annotations
 import os
 import random
 from hashlib import sha256
+from weakref import ref
 
 import numpy as np
 import pytest
 import sentencepiece
 
+from caskbook.llm.cluster import kept
 from caskbook.llm.pieces_bpe import codec, decoded, encoded, read_model, tokenised
 from caskbook.llm.training_order import RECORD_END, SEQUENCE_TOKENS, permuted, write_training_order
 
@@ -30,6 +32,15 @@ def test_ids_and_texts_equal_those_of_the_library(model):
         assert own.decode(ids) == library.decode(ids), text
 
 
+def test_a_replaced_codec_is_freed(model):
+    own = codec(model)
+    assert own.decode(own.encode("The quick brown fox")) == "The quick brown fox"
+    left = ref(own)
+    del own
+    kept("another table", list)
+    assert left() is None
+
+
 def test_round_trip_in_columns(spark, model):
     rows = spark.createDataFrame([("The quick brown fox",), (None,), ("",)], "text string").select(encoded("text", model).alias("ids"))
     assert [r[0] for r in rows.select(decoded("ids", model)).collect()] == ["The quick brown fox", "", ""]
