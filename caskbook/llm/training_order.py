@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskbook.llm.cluster import shared_folder, ship_code, stored
+from caskbook.llm.cluster import shared_folder, ship_code, shuffles_removed, stored
 from caskbook.llm.pieces_bpe import codec, read_model
 from caskbook.llm.words import mix
 from caskbook.sources.tables import read_table
@@ -30,6 +30,9 @@ SHARD_ROWS = 65_536
 RECORD_END = "\0\0"
 """Two zero bytes end each record, so a record takes ``2 * SEQUENCE_TOKENS + 2`` bytes."""
 
+WRITING_TURNS = 3
+"""Shards are written in so many turns; only the tokens of one turn are in shuffle files at a time."""
+
 END_ID = 2
 PADDING_ID = 0
 _TURNS = 6
@@ -55,7 +58,8 @@ def _slot(number: Column, total: int, key: int) -> Column:
         for numbers in batches:
             yield pa.array(permuted(numbers.to_numpy(zero_copy_only=False), total, key))
 
-    return F.arrow_udf(permute, "long")(number)
+    # Spark repeats a deterministic function below a filter on its result.
+    return F.arrow_udf(permute, "long").asNondeterministic()(number)
 
 
 class _Packing:
@@ -137,10 +141,15 @@ def write_training_order(documents: DataFrame, model: bytes, folder: str, key: i
     numbered = sequences.join(F.broadcast(starts), task == F.col("task")).withColumn("number", F.col("before") + F.col("row").bitwiseAND(F.lit((1 << 33) - 1)))
     placed = numbered.withColumn("slot", _slot(F.col("number"), before, key)).withColumn("shard", F.floor(F.col("slot") / SHARD_ROWS))
     # Shards are ranges of slots and their number is known, so no sample of the rows is needed to find the ranges.
-    in_order = placed.select("shard", "slot", "tokens").repartitionById(before // SHARD_ROWS + 1, F.col("shard").cast("int"))
+    shards = before // SHARD_ROWS + 1
+    at_once = -(-shards // WRITING_TURNS)
     padded = F.rpad("tokens", 2 * SEQUENCE_TOKENS, F.lit(bytes([PADDING_ID])))
-    records = in_order.sortWithinPartitions("shard", "slot").select("shard", padded.cast("string").alias("value"))
-    records.write.partitionBy("shard").option("lineSep", RECORD_END).text(folder)
+    with shuffles_removed(documents.sparkSession):
+        for first in range(0, shards, at_once):
+            in_turn = placed.where(F.col("shard").between(first, first + at_once - 1)).select("shard", "slot", "tokens")
+            in_order = in_turn.repartitionById(at_once, (F.col("shard") - first).cast("int")).sortWithinPartitions("shard", "slot")
+            records = in_order.select("shard", padded.cast("string").alias("value"))
+            records.write.mode("append" if first else "error").partitionBy("shard").option("lineSep", RECORD_END).text(folder)
     offset = (F.col("slot") % SHARD_ROWS) * (2 * SEQUENCE_TOKENS + len(RECORD_END)) + 2 * F.col("place.first")
     each = placed.select("slot", "shard", F.explode("places").alias("place"))
     return each.select("place.doc_id", "place.part", "place.n_tokens", "slot", "shard", offset.alias("byte_offset"))

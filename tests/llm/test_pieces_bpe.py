@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+from caskbook.llm import training_order
 from caskbook.llm.cluster import kept
 from caskbook.llm.pieces_bpe import codec, decoded, encoded, read_model, tokenised
 from caskbook.llm.training_order import RECORD_END, SEQUENCE_TOKENS, permuted, write_training_order
@@ -71,6 +72,26 @@ def test_sequences_are_found_at_their_offsets(spark, model, tmp_path):
         assert ids == [*own.encode(text or ""), 2]
 
 
+def test_shards_are_whole_and_leave_no_shuffled_tokens(spark, model, tmp_path, monkeypatch):
+    monkeypatch.setattr(training_order, "SHARD_ROWS", 4)
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: sum(f.length() for f in map(manager.getAllFiles().apply, range(manager.getAllFiles().size())) if f.getName().startswith("shuffle_"))
+    documents = spark.range(20).selectExpr("id as doc_id", "array_join(transform(sequence(1, 50), x -> sha2(concat(id, ' ', x), 256)), ' ') as text")
+    before = shuffled()
+    places = write_training_order(documents, model, str(tmp_path / "shards")).collect()
+    # What is left are the counts of the tasks.
+    assert shuffled() - before < 10_000
+    total, record = len({p.slot for p in places}), 2 * SEQUENCE_TOKENS + len(RECORD_END)
+    assert total > 40
+    files = {s: [f.read_bytes() for f in (tmp_path / "shards" / f"shard={s}").glob("part-*")] for s in range(-(-total // 4))}
+    assert [[len(f) for f in found] for found in files.values()] == [[min(4, total - 4 * s) * record] for s in files]
+    own = codec(model)
+    for doc_id, text in documents.collect():
+        parts = sorted((p for p in places if p.doc_id == doc_id), key=lambda p: p.part)
+        ids = [i for p in parts for i in np.frombuffer(files[p.shard][0], "<u2", p.n_tokens, p.byte_offset).tolist()]
+        assert ids == [*own.encode(text), 2]
+
+
 def test_an_empty_table_has_no_sequence(spark, model, tmp_path):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert write_training_order(documents, model, str(tmp_path / "none")).collect() == []
