@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from array import array
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from hashlib import sha256
 from weakref import proxy
 
@@ -114,8 +116,8 @@ class PieceCodec:
                 self.automaton.add_word(piece, (len(piece), i, followers))
         self.automaton.make_automaton()
         # Where no piece has letters beside other characters, no merge is lost by cutting texts there.
-        whole = all(len(_LETTERS_OR_SIGNS.findall(piece)) == 1 for piece in self.ids)
-        self.segments = (_LETTERS_OR_SIGNS if whole else _WORDS).findall
+        self.cut_at_signs = all(len(_LETTERS_OR_SIGNS.findall(piece)) == 1 for piece in self.ids)
+        self.segments = (_LETTERS_OR_SIGNS if self.cut_at_signs else _WORDS).findall
         self.recent = RecentSegments(lambda segment: own.encode_segment(segment))
         self.decimals = [str(i) for i in range(size)]
 
@@ -190,6 +192,45 @@ class PieceCodec:
         segments = self.segments(SPACE + text.replace(" ", SPACE)) if text else []
         return np.frombuffer(b"".join(map(self.recent.__getitem__, segments)), dtype=np.int32)
 
+    @cached_property
+    def kinds(self) -> np.ndarray:
+        """Of each character: 0 for spaces and their marks, else equal numbers where no segment ends between two."""
+        kinds = np.ones(sys.maxunicode + 1, dtype=np.uint8)
+        if self.cut_at_signs:
+            characters = str(np.arange(len(kinds), dtype="<u4"), "utf-32-le", "surrogatepass")
+            for letters in re.finditer(f"{_LETTER}+", characters):
+                kinds[letters.start() : letters.end()] = 2
+        kinds[[ord(" "), ord(SPACE)]] = 0
+        return kinds
+
+    def encode_texts(self, texts: list[str]) -> list[np.ndarray]:
+        """What ``encode_array`` gives for each text; a segment that they have many times is looked up once."""
+        sizes = np.array([len(text) + 1 if text else 0 for text in texts], dtype=np.int64)
+        if not sizes.any():
+            return [np.zeros(0, dtype=np.int32) for _ in texts]
+        codes = np.frombuffer("".join([" " + text for text in texts if text]).encode("utf-32-le"), dtype=np.uint32)
+        kinds = self.kinds[codes]
+        begins = np.ones(len(codes), dtype=bool)
+        begins[1:] = (kinds[1:] != kinds[:-1]) & (kinds[:-1] != 0)
+        ends = np.cumsum(sizes)
+        begins[ends[ends < len(codes)]] = True
+        starts = np.flatnonzero(begins)
+        bounds = pa.py_buffer(np.append(starts, len(codes)) * codes.itemsize)
+        segments = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, bounds, pa.py_buffer(codes)]).dictionary_encode()
+        place, distinct = segments.indices.to_numpy(), segments.dictionary
+        _, bounds, data = distinct.buffers()
+        cuts = (np.frombuffer(bounds, dtype=np.int64)[: len(distinct) + 1] // codes.itemsize).tolist()
+        joined = str(data, "utf-32-le").replace(" ", SPACE)
+        found = [self.recent[joined[a:b]] for a, b in zip(cuts, cuts[1:])]
+        ids = np.frombuffer(b"".join(found), dtype=np.int32)
+        counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // ids.itemsize
+        firsts = np.cumsum(counts) - counts
+        # The ids of each segment lie together, so their places are its first place and those after it.
+        own = counts[place]
+        after = np.cumsum(own)
+        ids = ids[np.repeat(firsts[place] - after + own, own) + np.arange(after[-1])]
+        return np.split(ids, np.append(0, after)[np.searchsorted(starts, ends[:-1])])
+
     def encode(self, text: str) -> list[int]:
         return self.encode_array(text).tolist()
 

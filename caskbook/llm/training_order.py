@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from caskbook.llm.cluster import shared_folder, ship_code, shuffles_removed, stored
 from caskbook.llm.pieces_bpe import codec, read_model
-from caskbook.llm.words import mix
+from caskbook.llm.words import mix, pieces
 from caskbook.sources.tables import read_table
 
 SEQUENCE_TOKENS = 512
@@ -107,9 +107,10 @@ def token_sequences(documents: DataFrame, model: bytes) -> DataFrame:
             tokens, places = zip(*rows)
             return pa.RecordBatch.from_arrays([pa.array(tokens, pa.binary()), pa.array(places, _PLACES)], names=["tokens", "places"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                for row in packing.add(doc_id, np.append(own.encode_array(text.as_py() or ""), np.int32(END_ID))):
+        for batch in pieces(batches):
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), own.encode_texts(texts)):
+                for row in packing.add(doc_id, np.append(ids, np.int32(END_ID))):
                     rows.append(row)
                     if len(rows) == 1024:
                         yield batch_of(rows)

@@ -11,7 +11,7 @@ import sentencepiece
 
 from caskbook.llm import training_order
 from caskbook.llm.cluster import kept
-from caskbook.llm.pieces_bpe import codec, decoded, encoded, read_model, tokenised
+from caskbook.llm.pieces_bpe import PieceCodec, codec, decoded, encoded, read_model, tokenised
 from caskbook.llm.training_order import RECORD_END, SEQUENCE_TOKENS, permuted, write_training_order
 
 
@@ -33,6 +33,33 @@ def test_ids_and_texts_equal_those_of_the_library(model):
         assert own.decode(ids) == library.decode(ids), text
 
 
+@pytest.mark.parametrize("cut_at_signs", [True, False])
+def test_texts_encoded_together_equal_those_of_the_library(model, cut_at_signs):
+    library, own = sentencepiece.SentencePieceProcessor(model_proto=model), PieceCodec(model)
+    own.cut_at_signs = cut_at_signs
+    rng = random.Random(6)
+    letters = "abcdefghijklmnoprstuABCTHE   \n\t.,'-_0123456789²¼éüßא▁日本語　🙂\x00"
+    texts = ["", "", " ", "▁", "a", "  a  b ", "", "a" * 3000, "x ", " x", "\n\n x"]
+    texts += ["".join(rng.choice(letters) for _ in range(rng.choice([0, 2, 9, 70]))) for _ in range(600)] + [""]
+    assert [ids.tolist() for ids in own.encode_texts(texts)] == library.encode(texts)
+    assert [ids.tolist() for ids in own.encode_texts(["", ""])] == [[], []]
+    assert own.encode_texts([]) == []
+
+
+def test_a_segment_of_many_texts_is_looked_up_once(model):
+    asked = []
+
+    class Asked(dict):
+        def __missing__(self, segment):
+            asked.append(segment)
+            return np.array([len(segment)], dtype=np.int32).tobytes()
+
+    own = PieceCodec(model)
+    own.recent = Asked()
+    assert [ids.tolist() for ids in own.encode_texts(["one two one", "two, one"] * 50)] == [[4, 4, 4], [4, 1, 4]] * 50
+    assert sorted(asked) == [",", "▁one", "▁two"]
+
+
 def test_a_replaced_codec_is_freed(model):
     own = codec(model)
     assert own.decode(own.encode("The quick brown fox")) == "The quick brown fox"
