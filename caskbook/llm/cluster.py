@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 """Narrow tables of at most so many rows may be broadcast; beyond it both sides are shuffled."""
 
+BATCH_ROWS = 1_000
+"""So many texts at most go to a Python process at a time."""
+
 _PACKAGE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
@@ -37,6 +40,17 @@ def ship_code(spark: SparkSession) -> None:
     context._caskbook_shipped = True
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let Python processes get at most ``BATCH_ROWS`` rows at a time from now on; a smaller setting stays.
+
+    Spark and Python each hold whole batches, and next to long texts the usual 10,000 rows take much of an
+    executor's memory.  The setting stays, since a table's work begins only when the caller writes it.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
+
 _kept: dict[object, object] = {}
 
 

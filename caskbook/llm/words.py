@@ -165,4 +165,4 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 4
             end = max(at + 1, int(np.searchsorted(ends, ends[at] + size, side="right")) - 1)
             yield batch.slice(at, end - at)
             at = end
-    free_memory()
+        free_memory()

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from caskbook.llm.benchmarks import without_benchmark_items
-from caskbook.llm.cluster import stored
+from caskbook.llm.cluster import small_batches, stored
 from caskbook.llm.languages import in_known_languages
 from caskbook.llm.near_duplicates import without_near_duplicates
 from caskbook.llm.personal_data import sanitised
@@ -22,16 +22,19 @@ from caskbook.sources.tables import read_table
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a known language."""
+    small_batches(spark)
     return in_known_languages(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near duplicates."""
+    small_batches(spark)
     return without_near_duplicates(docs)
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no item of the table ``benchmark``."""
+    small_batches(spark)
     return without_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -42,6 +45,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, with a digest of the text that they decode to."""
+    small_batches(spark)
     return tokenised(docs, read_model(os.environ["TOKENIZER_DIR"]))
 
 
